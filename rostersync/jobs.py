@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostersync.operators import avatars, entries as ent, feed, graph, merge, reports, tracker
+from rostersync.operators import avatars, entries as ent, feed, graph, merge, reports, risk, tracker
 from rostersync.plans import sync as sync_plans
 from rostersync.plans.avatars import refresh_avatars
 from rostersync.plans.stats import write_daily_stats
@@ -514,3 +514,12 @@ def avatar_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_avatars(
         store, _t(spark, data_dir, "avatar_payloads"), PLACEHOLDER_URL, AVATAR_BASE_URL, day, _mirror(spark, data_dir)
     )
+
+
+# --- models ------------------------------------------------------------------
+
+
+def leaver_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live accounts scored by a model of past removals, as of the last sync."""
+    mirror = _mirror(spark, data_dir)
+    return risk.leaver_risk(mirror, _entries(spark, data_dir), report_date(mirror))
