@@ -160,3 +160,96 @@ def batch_date(batch_id: Column | str = "batch_id") -> Column:
     """The day of an export batch: its id div 10 read as yyyymmdd."""
     b = F.col(batch_id) if isinstance(batch_id, str) else batch_id
     return F.try_to_date(F.floor(b / 10).cast("string"), "yyyyMMdd")
+
+
+# Reference SQL (DuckDB dialect) for the entry operators, over a table named
+# directory_entries; the merge operators build on these fragments.
+
+
+def _date_ok_sql(c: str) -> str:
+    return (
+        f"({c} IS NULL OR (regexp_matches({c}, '^[0-9]{{8}}') "
+        f"AND try_strptime(substr({c}, 1, 8), '%Y%m%d') IS NOT NULL))"
+    )
+
+
+_MASK_OK_SQL = (
+    "(regexp_matches(coalesce(userAccountControl, ''), '^[+-]?[0-9]+$') "
+    "AND TRY_CAST(userAccountControl AS BIGINT) IS NOT NULL)"
+)
+_KEY_SQL = "coalesce(sAMAccountName, entry_key)"
+
+
+def valid_entries_sql(where: str = "TRUE") -> str:
+    """Entries passing validation (and ``where``), with their account key as ``username``."""
+    return (
+        f"SELECT *, {_KEY_SQL} AS username FROM directory_entries WHERE ({where}) "
+        f"AND NOT regexp_matches({_KEY_SQL}, '^\\s*$') AND {_MASK_OK_SQL} "
+        f"AND {_date_ok_sql('whenCreated')} AND {_date_ok_sql('whenChanged')}"
+    )
+
+
+def _sql_date(c: str) -> str:
+    return f"try_strptime(substr({c}, 1, 8), '%Y%m%d')::DATE"
+
+
+def mapped_entries_sql(valid: str) -> str:
+    """Account columns of the rows of relation ``valid`` (see ``map_entries``)."""
+    cols = ["username", "batch_id"]
+    for target in MAPPED_COLUMNS:
+        if target in TIME_COLUMNS.values():
+            src = next(a for a, t in TIME_COLUMNS.items() if t == target)
+            cols.append(f"{_sql_date(src)} AS {target}")
+        elif target == "useraccountcontrol":
+            cols.append("CAST(userAccountControl AS BIGINT) AS useraccountcontrol")
+        else:
+            src = next(a for a, t in ATTRIBUTE_COLUMNS.items() if t == target)
+            cols.append(f"{src} AS {target}")
+    cols.append("(CAST(userAccountControl AS BIGINT) & 2) = 0 AS is_active")
+    cols.append("whenChanged AS _whenChanged")
+    return f"SELECT {', '.join(cols)} FROM ({valid})"
+
+
+def fold_sql(mapped: str) -> str:
+    """One row per username of relation ``mapped`` (see ``fold_accounts``)."""
+    parts = [
+        f"struct_extract(max({{'w': coalesce(_whenChanged, ''), 'b': batch_id, 'v': {c}}}) "
+        f"FILTER (WHERE {c} IS NOT NULL), 'v') AS {c}"
+        for c in MAPPED_COLUMNS
+    ]
+    return f"SELECT username, count(*) AS entries, {', '.join(parts)} FROM ({mapped}) GROUP BY username"
+
+
+ENTRY_REJECTS_SQL = f"""
+SELECT entry_key, batch_id, whenChanged, reason FROM (
+  SELECT *, CASE
+    WHEN regexp_matches({_KEY_SQL}, '^\\s*$') THEN 'empty_key'
+    WHEN NOT {_MASK_OK_SQL} THEN 'bad_account_control'
+    WHEN NOT ({_date_ok_sql('whenCreated')} AND {_date_ok_sql('whenChanged')}) THEN 'bad_date'
+  END AS reason FROM directory_entries
+) WHERE reason IS NOT NULL
+"""
+
+ENTRIES_TO_ACCOUNTS_SQL = (
+    "SELECT * EXCLUDE (_whenChanged) FROM (" + mapped_entries_sql(valid_entries_sql()) + ")"
+)
+
+BATCH_KEY_VIOLATIONS_SQL = f"""
+SELECT batch_id, {_KEY_SQL} AS username, count(*) AS n FROM directory_entries
+GROUP BY batch_id, {_KEY_SQL} HAVING count(*) > 1 OR {_KEY_SQL} = ''
+"""
+
+DIRECTORY_SCAN_SQL = "SELECT * FROM directory_entries"
+
+MIRROR_WATERMARK_SQL = "(SELECT max(changed) FROM account_mirror)"
+
+INCREMENTAL_SCAN_SQL = f"""
+SELECT * FROM directory_entries
+WHERE batch_kind = 'delta' AND (
+  {MIRROR_WATERMARK_SQL} IS NULL
+  OR (regexp_matches(whenChanged, '^[0-9]{{8}}') AND {_sql_date('whenChanged')} >= {MIRROR_WATERMARK_SQL}))
+"""
+
+HIGH_WATERMARK_SQL = """
+SELECT max(changed) AS watermark, max(gravatar_check_date) AS gravatar_watermark FROM account_mirror
+"""
