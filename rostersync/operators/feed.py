@@ -428,3 +428,43 @@ def attribute_change_log(entries: DataFrame, mirror: DataFrame) -> DataFrame:
         F.col("_old").alias("old_value"),
         F.col("value").alias("new_value"),
     )
+
+
+DAILY_CHANGE_COUNTS_SQL = """
+WITH r AS (
+  SELECT batch_id, batch_kind, coalesce(sAMAccountName, entry_key) AS username, (
+    NOT regexp_matches(coalesce(sAMAccountName, entry_key), '^\\s*$')
+    AND regexp_matches(coalesce(userAccountControl, ''), '^[+-]?[0-9]+$')
+    AND TRY_CAST(userAccountControl AS BIGINT) IS NOT NULL
+    AND (whenCreated IS NULL OR (regexp_matches(whenCreated, '^[0-9]{8}')
+         AND try_strptime(substr(whenCreated, 1, 8), '%Y%m%d') IS NOT NULL))
+    AND (whenChanged IS NULL OR (regexp_matches(whenChanged, '^[0-9]{8}')
+         AND try_strptime(substr(whenChanged, 1, 8), '%Y%m%d') IS NOT NULL))) AS ok
+  FROM directory_entries
+)
+SELECT batch_id, batch_kind, count(*) AS rows, count(DISTINCT username) FILTER (WHERE ok) AS accounts,
+       count(*) FILTER (WHERE NOT ok) AS rejected
+FROM r GROUP BY batch_id, batch_kind
+"""
+
+DEPARTMENT_TRANSFERS_SQL = """
+WITH b AS (SELECT max(batch_id) AS id FROM directory_entries WHERE batch_kind = 'full'),
+v AS (
+  SELECT coalesce(sAMAccountName, entry_key) AS username, whenChanged, department
+  FROM directory_entries, b WHERE batch_id = b.id
+    AND NOT regexp_matches(coalesce(sAMAccountName, entry_key), '^\\s*$')
+    AND regexp_matches(coalesce(userAccountControl, ''), '^[+-]?[0-9]+$')
+    AND TRY_CAST(userAccountControl AS BIGINT) IS NOT NULL
+    AND (whenCreated IS NULL OR (regexp_matches(whenCreated, '^[0-9]{8}')
+         AND try_strptime(substr(whenCreated, 1, 8), '%Y%m%d') IS NOT NULL))
+    AND (whenChanged IS NULL OR (regexp_matches(whenChanged, '^[0-9]{8}')
+         AND try_strptime(substr(whenChanged, 1, 8), '%Y%m%d') IS NOT NULL))
+), e AS (
+  SELECT username, department AS new_department FROM (
+    SELECT *, row_number() OVER (PARTITION BY username
+      ORDER BY whenChanged DESC NULLS LAST, department DESC NULLS LAST) AS rn FROM v) WHERE rn = 1
+)
+SELECT e.username, m.department AS old_department, e.new_department
+FROM e JOIN account_mirror m USING (username)
+WHERE m.department IS NOT NULL AND e.new_department IS NOT NULL AND m.department <> e.new_department
+"""

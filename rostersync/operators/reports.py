@@ -219,7 +219,8 @@ def monthly_headcount(mirror: DataFrame, start: dt.date | str, end: dt.date | st
         F.explode(F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("INTERVAL 1 MONTH"))).alias("m")
     ).select(F.last_day("m").alias("month_end"))
     counted = mirror.where(
-        F.col("created").isNotNull() & ~((F.col("is_deleted") == F.lit(True)) & F.col("deleted").isNull())
+        F.col("created").isNotNull()
+        & ~(F.coalesce(F.col("is_deleted"), F.lit(False)) & F.col("deleted").isNull())
     )
     came = F.greatest(F.last_day("created"), first)
     gone = F.greatest(F.last_day("deleted"), came)
@@ -264,6 +265,11 @@ GROUP BY month_end
 """
 
 
+MONTHLY_HEADCOUNT_SQL = monthly_headcount_sql("2020-01-31", "2026-09-30").replace(
+    "DATE '2026-09-30'", "(SELECT max(changed) FROM account_mirror)"
+)
+
+
 def account_tenure(mirror: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Calendar age since creation (years, months, days) and tenure in days."""
     y, m, d = calendar_age(F.col("created"), as_date(as_of))

@@ -551,3 +551,36 @@ SELECT p.pkey AS project_key, count(*) AS attachments, sum(f.filesize)::BIGINT A
 FROM fileattachment f LEFT JOIN jiraissue i ON i.id = f.issueid LEFT JOIN project p ON p.id = i.project
 GROUP BY p.pkey
 """
+
+
+_FEED_DAY_SQL = (
+    "(SELECT strptime(CAST(max(batch_id) // 10 AS VARCHAR), '%Y%m%d') AT TIME ZONE 'UTC' FROM directory_entries)"
+)
+
+ASSIGNEE_WORKLOAD_SQL = f"""
+SELECT i.assignee, count(*) AS open_issues,
+       count(*) FILTER (WHERE i.duedate < {_FEED_DAY_SQL}) AS overdue,
+       coalesce(any_value(m.is_deleted) = false, false) AS is_live, any_value(m.manager) AS manager
+FROM jiraissue i LEFT JOIN account_mirror m ON m.username = i.assignee
+WHERE i.resolution IS NULL AND i.assignee IS NOT NULL
+GROUP BY i.assignee
+"""
+
+DORMANT_TRACKER_USERS_SQL = f"""
+SELECT * FROM ({USER_LAST_LOGIN_SQL}) l
+WHERE l.id IN (SELECT id FROM cwd_user WHERE active = 1)
+  AND (l.last_login IS NULL OR l.last_login < {_FEED_DAY_SQL} - INTERVAL 90 DAY)
+"""
+
+DAILY_TRACKER_STATS_SQL = f"""
+SELECT (SELECT strptime(CAST(max(batch_id) // 10 AS VARCHAR), '%Y%m%d')::DATE FROM directory_entries) AS date,
+       max(value) FILTER (WHERE metric = 'attachments') AS attachments,
+       max(value) FILTER (WHERE metric = 'attachments_gb') AS attachments_gb,
+       max(value) FILTER (WHERE metric = 'issues') AS issues,
+       max(value) FILTER (WHERE metric = 'issuetypes') AS issuetypes,
+       max(value) FILTER (WHERE metric = 'projects') AS projects,
+       max(value) FILTER (WHERE metric = 'statuses') AS statuses,
+       max(value) FILTER (WHERE metric = 'users') AS users,
+       max(value) FILTER (WHERE metric = 'users_active') AS users_active
+FROM ({TRACKER_METRICS_SQL})
+"""
