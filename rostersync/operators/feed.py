@@ -468,3 +468,65 @@ SELECT e.username, m.department AS old_department, e.new_department
 FROM e JOIN account_mirror m USING (username)
 WHERE m.department IS NOT NULL AND e.new_department IS NOT NULL AND m.department <> e.new_department
 """
+
+
+_VALID_DELTA_ROWS_SQL = _VALID_DELTA_SQL.replace(
+    "AND regexp_matches(coalesce(userAccountControl, ''), '^[+-]?[0-9]+$')",
+    "AND regexp_matches(coalesce(userAccountControl, ''), '^[+-]?[0-9]+$')\n"
+    "    AND TRY_CAST(userAccountControl AS BIGINT) IS NOT NULL",
+)
+_TS14_SQL = "try_strptime(substr(whenChanged, 1, 14), '%Y%m%d%H%M%S')"
+
+ACCOUNT_VERSION_HISTORY_SQL = f"""
+WITH {_VALID_DELTA_ROWS_SQL}, rows AS (
+  SELECT DISTINCT username, whenChanged, batch_id, title, department, manager AS managerdn,
+         extensionAttribute3 AS office, CAST(userAccountControl AS BIGINT) AS useraccountcontrol
+  FROM valid
+), seq AS (
+  SELECT *,
+    row_number() OVER w AS rn,
+    lag({{'t': title, 'd': department, 'm': managerdn, 'o': office, 'u': useraccountcontrol}}) OVER w AS prev
+  FROM rows
+  WINDOW w AS (PARTITION BY username ORDER BY whenChanged ASC NULLS FIRST, batch_id,
+               title ASC NULLS FIRST, department ASC NULLS FIRST, managerdn ASC NULLS FIRST,
+               office ASC NULLS FIRST, useraccountcontrol ASC NULLS FIRST)
+), versions AS (
+  SELECT * FROM seq
+  WHERE rn = 1 OR {{'t': title, 'd': department, 'm': managerdn, 'o': office, 'u': useraccountcontrol}}
+                  IS DISTINCT FROM prev
+)
+SELECT username, {_TS14_SQL} AS valid_from,
+  lead({_TS14_SQL}) OVER (PARTITION BY username ORDER BY whenChanged ASC NULLS FIRST, batch_id,
+       title ASC NULLS FIRST, department ASC NULLS FIRST, managerdn ASC NULLS FIRST,
+       office ASC NULLS FIRST, useraccountcontrol ASC NULLS FIRST) AS valid_to,
+  title, department, managerdn, office, useraccountcontrol
+FROM versions
+"""
+
+_LOG_ROWS_SQL = """
+  SELECT DISTINCT username, whenChanged, batch_id, title, department, manager AS managerdn,
+         extensionAttribute3 AS office, mail, CAST(CAST(userAccountControl AS BIGINT) AS VARCHAR) AS useraccountcontrol
+  FROM valid
+"""
+
+ATTRIBUTE_CHANGE_LOG_SQL = f"""
+WITH {_VALID_DELTA_ROWS_SQL}, rows AS ({_LOG_ROWS_SQL}), long AS (
+  {" UNION ALL ".join(
+      f"SELECT *, '{a}' AS attribute, {a} AS value FROM rows"
+      for a in ["title", "department", "managerdn", "office", "mail", "useraccountcontrol"])}
+), stored AS (
+  {" UNION ALL ".join(
+      f"SELECT username, '{a}' AS attribute, CAST({a} AS VARCHAR) AS stored FROM account_mirror"
+      for a in ["title", "department", "managerdn", "office", "mail", "useraccountcontrol"])}
+), seq AS (
+  SELECT l.*, row_number() OVER w AS rn, lag(l.value) OVER w AS prev
+  FROM long l WHERE l.value IS NOT NULL
+  WINDOW w AS (PARTITION BY l.username, l.attribute ORDER BY l.whenChanged ASC NULLS FIRST, l.batch_id,
+               l.title ASC NULLS FIRST, l.department ASC NULLS FIRST, l.managerdn ASC NULLS FIRST,
+               l.office ASC NULLS FIRST, l.mail ASC NULLS FIRST, l.useraccountcontrol ASC NULLS FIRST)
+)
+SELECT s.username, {_TS14_SQL.replace('whenChanged', 's.whenChanged')} AS changed_at, s.attribute,
+       CASE WHEN s.rn = 1 THEN st.stored ELSE s.prev END AS old_value, s.value AS new_value
+FROM seq s LEFT JOIN stored st ON st.username = s.username AND st.attribute = s.attribute
+WHERE s.value IS DISTINCT FROM (CASE WHEN s.rn = 1 THEN st.stored ELSE s.prev END)
+"""
