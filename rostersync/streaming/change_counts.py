@@ -40,17 +40,24 @@ def combine_partials(partials: DataFrame) -> DataFrame:
 
 
 def change_counts_stream(
-    spark: SparkSession, source: str, target: str, checkpoint: str, fmt: str = "parquet", available_now: bool = True
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    fmt: str = "parquet",
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the stream writing partial counts of each micro-batch under ``target``."""
 
     def write(micro: DataFrame, epoch_id: int) -> None:
         partial_counts(micro).write.mode("overwrite").parquet(f"{target}/epoch={epoch_id}")
 
+    reader = spark.readStream.schema(ENTRY_SCHEMA).format(fmt)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = (
-        spark.readStream.schema(ENTRY_SCHEMA)
-        .format(fmt)
-        .load(source)
+        reader.load(source)
         .writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
     )
