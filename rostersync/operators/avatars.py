@@ -137,3 +137,60 @@ SELECT username, 'https://avatar.example.org/avatar/' || md5(lower(mail))
        || '?d=https%3A%2F%2Favatar.example.org%2Favatar%2F&s=40' AS avatar_url
 FROM account_mirror WHERE mail IS NOT NULL
 """
+
+
+# Reference SQL (DuckDB dialect) for the avatar jobs over avatar_payloads,
+# account_mirror and directory_entries (for the run day).
+
+_PLACEHOLDER_SQL = "'https://avatar.example.org/avatar/00000000000000000000000000000000?s=40'"
+_CHUNKS_OF = "LATERAL range(0, CAST(ceil(octet_length({b}.content) / 4096.0) AS BIGINT)) t(i)"
+_CHUNK_MD5 = "md5({b}.content[i * 4096 + 1:(i + 1) * 4096])"
+_PLACEHOLDER_CHUNKS_SQL = (
+    f"SELECT DISTINCT {_CHUNK_MD5.format(b='p')} AS h FROM avatar_payloads p, {_CHUNKS_OF.format(b='p')} "
+    f"WHERE p.url = {_PLACEHOLDER_SQL}"
+)
+
+AVATAR_CHUNK_MATCHES_SQL = f"""
+WITH ph AS ({_PLACEHOLDER_CHUNKS_SQL}),
+bodies AS (SELECT DISTINCT url, content FROM avatar_payloads
+           WHERE url <> {_PLACEHOLDER_SQL} AND octet_length(content) > 0)
+SELECT b.url, CAST(i AS INTEGER) AS chunk_no, {_CHUNK_MD5.format(b='b')} AS md5
+FROM bodies b, {_CHUNKS_OF.format(b='b')}
+WHERE {_CHUNK_MD5.format(b='b')} IN (SELECT h FROM ph)
+"""
+
+_RUN_DAY_SQL = "(SELECT strptime(CAST(max(batch_id) // 10 AS VARCHAR), '%Y%m%d')::DATE FROM directory_entries)"
+
+AVATAR_REFRESH_SQL = (
+    f"""
+WITH ph AS ({_PLACEHOLDER_CHUNKS_SQL}),
+latest AS (
+  SELECT url, content FROM (
+    SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC) AS rn FROM avatar_payloads
+  ) WHERE rn = 1
+),
+matched AS (
+  SELECT DISTINCT l.url FROM latest l, {_CHUNKS_OF.format(b='l')}
+  WHERE {_CHUNK_MD5.format(b='l')} IN (SELECT h FROM ph)
+),
+flags AS (SELECT url, content IS NOT NULL AND url NOT IN (SELECT url FROM matched) AS is_real FROM latest),
+marked AS (
+  SELECT m.*, (m.is_deleted = false AND m.gravatar_check_date IS DISTINCT FROM {_RUN_DAY_SQL}) AS checked,
+         'https://avatar.example.org/avatar/' || md5(lower(m.mail))
+           || '?d=https%3A%2F%2Favatar.example.org%2Favatar%2F&s=40' AS avatar_url
+  FROM account_mirror m
+)
+SELECT """
+    + ", ".join(
+        "CASE WHEN coalesce(checked, false) THEN (mail IS NOT NULL AND coalesce(f.is_real, false)) "
+        "ELSE has_gravatar END AS has_gravatar"
+        if c == "has_gravatar"
+        else f"CASE WHEN coalesce(checked, false) THEN {_RUN_DAY_SQL} ELSE gravatar_check_date END AS gravatar_check_date"
+        if c == "gravatar_check_date"
+        else c
+        for c in MIRROR_COLUMNS
+    )
+    + """
+FROM marked LEFT JOIN flags f ON f.url = marked.avatar_url
+"""
+)
