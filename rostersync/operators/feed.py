@@ -164,6 +164,7 @@ valid AS (
   WHERE batch_kind = 'delta'
     AND NOT regexp_matches(coalesce(sAMAccountName, entry_key), '^\\s*$')
     AND regexp_matches(coalesce(userAccountControl, ''), '^[+-]?[0-9]+$')
+    AND TRY_CAST(userAccountControl AS BIGINT) IS NOT NULL
     AND (whenCreated IS NULL OR (regexp_matches(whenCreated, '^[0-9]{8}')
          AND try_strptime(substr(whenCreated, 1, 8), '%Y%m%d') IS NOT NULL))
     AND (whenChanged IS NULL OR (regexp_matches(whenChanged, '^[0-9]{8}')
@@ -470,15 +471,10 @@ WHERE m.department IS NOT NULL AND e.new_department IS NOT NULL AND m.department
 """
 
 
-_VALID_DELTA_ROWS_SQL = _VALID_DELTA_SQL.replace(
-    "AND regexp_matches(coalesce(userAccountControl, ''), '^[+-]?[0-9]+$')",
-    "AND regexp_matches(coalesce(userAccountControl, ''), '^[+-]?[0-9]+$')\n"
-    "    AND TRY_CAST(userAccountControl AS BIGINT) IS NOT NULL",
-)
 _TS14_SQL = "try_strptime(substr(whenChanged, 1, 14), '%Y%m%d%H%M%S')"
 
 ACCOUNT_VERSION_HISTORY_SQL = f"""
-WITH {_VALID_DELTA_ROWS_SQL}, rows AS (
+WITH {_VALID_DELTA_SQL}, rows AS (
   SELECT DISTINCT username, whenChanged, batch_id, title, department, manager AS managerdn,
          extensionAttribute3 AS office, CAST(userAccountControl AS BIGINT) AS useraccountcontrol
   FROM valid
@@ -510,7 +506,7 @@ _LOG_ROWS_SQL = """
 """
 
 ATTRIBUTE_CHANGE_LOG_SQL = f"""
-WITH {_VALID_DELTA_ROWS_SQL}, rows AS ({_LOG_ROWS_SQL}), long AS (
+WITH {_VALID_DELTA_SQL}, rows AS ({_LOG_ROWS_SQL}), long AS (
   {" UNION ALL ".join(
       f"SELECT *, '{a}' AS attribute, {a} AS value FROM rows"
       for a in ["title", "department", "managerdn", "office", "mail", "useraccountcontrol"])}

@@ -3,13 +3,34 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rostersync.operators.tracker import daily_stats, tracker_metrics
 from rostersync.schema import STATS_METRICS, STATS_SCHEMA, conform
 
+# The stored layout: the stats row plus the run that wrote it.
+STORED_STATS_SCHEMA = T.StructType(STATS_SCHEMA.fields + [T.StructField("run_id", T.StringType())])
+
+
+def _run_id() -> str:
+    now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{now}-{uuid.uuid4().hex[:8]}"
+
+
+def read_daily_stats(spark: SparkSession, target: str) -> DataFrame:
+    """The stats table: per date, the row of the newest run that wrote that date."""
+    stored = spark.read.schema(STORED_STATS_SCHEMA).parquet(target)
+    newest = Window.partitionBy("date").orderBy(F.desc("run_id"))
+    return (
+        stored.withColumn("_rn", F.row_number().over(newest))
+        .where(F.col("_rn") == 1)
+        .select(*STATS_SCHEMA.names)
+    )
+
 
 def write_daily_stats(
     spark: SparkSession,
@@ -20,19 +41,16 @@ def write_daily_stats(
 ) -> DataFrame:
     """Compute the tracker metrics for ``as_of`` and store them as that date's row.
 
-    The table is partitioned by ``date`` and written with dynamic partition
-    overwrite, so a rerun replaces only the partition of ``as_of`` and every other
-    day stays. A metric that cannot be computed from ``tables`` is NULL. Returns
-    the stored row of ``as_of``.
+    The table is partitioned by ``date``. Each run appends its row, tagged with a
+    sortable run id, to the partition of ``as_of`` only; readers take the newest
+    run per date, so a rerun replaces that date's row and every other day stays,
+    while no earlier file is ever deleted. A metric that cannot be computed from
+    ``tables`` is NULL. Returns the stored row of ``as_of``.
     """
     names = metrics or STATS_METRICS
-    row = conform(daily_stats(tracker_metrics(tables), as_of, names), STATS_SCHEMA)
-    (
-        row.coalesce(1)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
-        .parquet(target)
+    row = conform(daily_stats(tracker_metrics(tables), as_of, names), STATS_SCHEMA).withColumn(
+        "run_id", F.lit(_run_id())
     )
-    stored = spark.read.schema(STATS_SCHEMA).parquet(target)
-    return stored.where(F.col("date") == F.to_date(F.lit(str(as_of)))).select(*STATS_SCHEMA.names)
+    row.coalesce(1).write.mode("append").partitionBy("date").parquet(target)
+    day = F.to_date(F.lit(str(as_of)))
+    return read_daily_stats(spark, target).where(F.col("date") == day)

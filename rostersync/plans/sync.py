@@ -28,7 +28,6 @@ from rostersync.operators.entries import (
 )
 from rostersync.operators.merge import resolve_managers, sync_summary, tombstone, upsert
 from rostersync.operators.tracker import BROADCAST_MAX_ROWS
-from rostersync.schema import empty_mirror
 from rostersync.sources.store import MirrorStore, shared_work_dir
 
 
@@ -162,7 +161,8 @@ def full_sync(
 def initial_load(spark: SparkSession, entries: DataFrame, store: MirrorStore) -> SyncResult:
     """Build the first mirror version from the oldest full export.
 
-    Starts from the empty typed mirror, so every account is new: ``counter`` is
+    Creates the store's empty typed target first and merges into it, so every
+    account is new: ``counter`` is
     its number of entries less one and nothing is tombstoned. Managers are
     resolved among the loaded rows.
     """
@@ -170,7 +170,7 @@ def initial_load(spark: SparkSession, entries: DataFrame, store: MirrorStore) ->
     if bounds.oldest_full is None:
         raise ValueError("the feed holds no full export to load")
     batch = entries.where(F.col("batch_id") == F.lit(bounds.oldest_full))
-    before = empty_mirror(spark)
+    before = store.create()
     merged = _merge(before, valid_entries(batch))
     as_of = dt.datetime.strptime(str(bounds.oldest_full // 10), "%Y%m%d").date()
     return _finish(spark, store, before, merged, rejected_entries(batch), "initial", as_of)

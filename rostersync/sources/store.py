@@ -15,7 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rostersync.schema import MIRROR_DEFAULTS, MIRROR_SCHEMA, conform
+from rostersync.schema import MIRROR_DEFAULTS, MIRROR_SCHEMA, conform, empty_mirror
 
 
 def shared_work_dir(spark: SparkSession) -> str:
@@ -93,10 +93,27 @@ class MirrorStore:
         """Whether a complete version carries ``label`` (used to skip replays)."""
         return any(v.endswith(f"-{label}") for v in self.versions())
 
+    @property
+    def layout_dir(self) -> str:
+        return f"{self.root}/layout"
+
+    def create(self) -> DataFrame:
+        """Create the empty, typed target table of a new store (idempotent) and return it.
+
+        A store holding only its layout reads as an empty mirror with the declared
+        columns and types, so a first load starts from a real, typed table.
+        """
+        if not self._fs.exists(f"{self.layout_dir}/_SUCCESS"):
+            empty_mirror(self.spark).write.mode("errorifexists").parquet(self.layout_dir)
+        return self.spark.read.schema(MIRROR_SCHEMA).parquet(self.layout_dir)
+
     def read(self, version: str | None = None) -> DataFrame:
-        """A stored version, the newest complete one by default."""
+        """A stored version, the newest complete one by default; the empty layout
+        when the store was created but holds no version yet."""
         version = version or self.latest()
         if version is None:
+            if self._fs.exists(f"{self.layout_dir}/_SUCCESS"):
+                return self.spark.read.schema(MIRROR_SCHEMA).parquet(self.layout_dir)
             raise FileNotFoundError(f"no complete mirror version under {self.versions_dir}")
         return self.spark.read.schema(MIRROR_SCHEMA).parquet(f"{self.versions_dir}/{version}")
 
@@ -119,13 +136,38 @@ class MirrorStore:
 
     def write_rejects(self, rejects: DataFrame, version: str) -> None:
         """Quarantine the entries a run refused, next to the version it wrote."""
-        rejects.write.mode("overwrite").parquet(f"{self.root}/rejects/{version}")
-
-    def read_rejects(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/rejects/*")
+        rejects.write.mode("errorifexists").parquet(f"{self.root}/rejects/{version}")
 
     def append_summary(self, summary: DataFrame) -> None:
         summary.write.mode("append").parquet(f"{self.root}/summaries")
 
     def read_summaries(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/summaries")
+
+
+def write_once(df: DataFrame, folder: str) -> bool:
+    """Write ``df`` under ``folder`` unless a complete copy is already there.
+
+    Each attempt goes to its own ``attempt=<id>`` subfolder, so a retried or
+    replayed micro-batch never deletes or mixes with an earlier attempt's files;
+    ``read_once`` reads one complete attempt per folder. Returns whether it wrote.
+    """
+    fs = _Fs(df.sparkSession, folder)
+    if any(fs.exists(f"{folder}/{a}/_SUCCESS") for a in fs.children(folder)):
+        return False
+    df.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex}")
+    return True
+
+
+def read_once(spark: SparkSession, parent: str, schema) -> DataFrame:
+    """Everything ``write_once`` stored under the subfolders of ``parent``: one
+    complete attempt per subfolder."""
+    fs = _Fs(spark, parent)
+    paths = []
+    for sub in fs.children(parent):
+        done = [a for a in fs.children(f"{parent}/{sub}") if fs.exists(f"{parent}/{sub}/{a}/_SUCCESS")]
+        if done:
+            paths.append(f"{parent}/{sub}/{done[0]}")
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)

@@ -1,8 +1,8 @@
 """Per-batch arrival counts of the export feed, computed as a stream.
 
 Each micro-batch is reduced to partial counts per (batch, account) and written
-under its epoch id; a replayed epoch overwrites its own partials, so nothing is
-counted twice after a restart. The per-batch result is the aggregate of all
+once under its epoch id; a replayed epoch finds its partials complete and
+writes nothing, so nothing is counted twice after a restart. The per-batch result is the aggregate of all
 partials, which does not depend on how the feed was split into triggers and
 keeps the account count exact.
 """
@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rostersync.functions import account_key
 from rostersync.operators.entries import reject_reason
 from rostersync.schema import ENTRY_SCHEMA
+from rostersync.sources.store import read_once, write_once
 
 PARTIALS_SCHEMA = "batch_id bigint, batch_kind string, username string, rows bigint, valid bigint"
 
@@ -51,7 +52,7 @@ def change_counts_stream(
     """Start the stream writing partial counts of each micro-batch under ``target``."""
 
     def write(micro: DataFrame, epoch_id: int) -> None:
-        partial_counts(micro).write.mode("overwrite").parquet(f"{target}/epoch={epoch_id}")
+        write_once(partial_counts(micro), f"{target}/epoch={epoch_id:012d}")
 
     reader = spark.readStream.schema(ENTRY_SCHEMA).format(fmt)
     if max_files_per_trigger:
@@ -67,4 +68,4 @@ def change_counts_stream(
 
 def read_change_counts(spark: SparkSession, target: str) -> DataFrame:
     """The per-batch counts of everything the stream has committed so far."""
-    return combine_partials(spark.read.schema(PARTIALS_SCHEMA).parquet(f"{target}/epoch=*"))
+    return combine_partials(read_once(spark, target, PARTIALS_SCHEMA))

@@ -6,8 +6,8 @@ several export batches (a catch-up after a pause); they are applied one by one
 in ascending ``batch_id``, and every export batch writes one mirror version
 labelled with its id. A version that already exists marks its batch as applied,
 so a micro-batch replayed after a crash changes nothing twice and ``counter``
-rises once per entry. Rejected entries of each micro-batch are quarantined under
-its epoch id, overwritten on replay.
+rises once per entry. Rejected entries of each micro-batch are quarantined once
+under its epoch id; a replay finds them complete and writes nothing.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from rostersync.operators.entries import (
 from rostersync.operators.merge import resolve_managers, tombstone, upsert
 from rostersync.operators.tracker import BROADCAST_MAX_ROWS
 from rostersync.schema import ENTRY_SCHEMA
-from rostersync.sources.store import MirrorStore, shared_work_dir
+from rostersync.sources.store import MirrorStore, shared_work_dir, write_once
 
 
 def _batch_day(batch_id: int) -> dt.date:
@@ -87,9 +87,7 @@ def make_batch_writer(store: MirrorStore, initial_mirror: DataFrame | None, broa
             )
             applied = {v.rsplit("-", 1)[-1] for v in store.versions()}
             latest = store.latest()
-            micro.transform(rejected_entries).write.mode("overwrite").parquet(
-                f"{store.root}/rejects/epoch={epoch_id}"
-            )
+            write_once(micro.transform(rejected_entries), f"{store.root}/rejects/epoch={epoch_id:012d}")
             for row in batches:
                 label = f"b{row['batch_id']}"
                 if label in applied:
