@@ -6,9 +6,10 @@ frontier (account, ancestor, depth, path) joins the edge table on the ancestor,
 and the path stops a chain before it revisits a username. Each level is
 checkpointed to the shared checkpoint folder, so the plan stays one join deep
 however tall the tree is and a lost executor recomputes one level, not the walk.
-The frontier is skewed (the head of the tree is everyone's ancestor), but the
-edge side is unique per username, so adaptive execution can split the hot
-partitions of that join.
+The frontier is skewed (the head of the tree is everyone's ancestor); the edge
+table (two columns, one row per account with a manager) is broadcast when a
+bounded count shows it fits, and otherwise the join shuffles with the edge side
+unique per username, so adaptive execution can split the hot partitions.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rostersync.operators.sizing import bounded_broadcast
 from rostersync.sources.store import shared_work_dir
 
 
@@ -38,7 +40,7 @@ def org_chart(mirror: DataFrame, max_depth: int | None = None) -> DataFrame:
     """
     spark = mirror.sparkSession
     shared_work_dir(spark)
-    edges = _edges(mirror).checkpoint(eager=True)
+    edges = bounded_broadcast(_edges(mirror).checkpoint(eager=True))
     level = edges.where(F.col("_next") != F.col("_node")).select(
         F.col("_node").alias("username"),
         F.col("_next").alias("ancestor"),

@@ -17,20 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostersync.functions import bytes_to_gib, epoch_millis, hours_between, issue_key, utc_date, utc_instant
-
-# Largest lookup table broadcast to the executors, in rows.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap for a large table.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
+from rostersync.operators.sizing import BROADCAST_MAX_ROWS, bounded_broadcast
 
 def _lookup(df: DataFrame, key: str, value: str, key_alias: str, value_alias: str) -> DataFrame:
     """One row per id (the smallest name wins should ids repeat), bounded-broadcast."""

@@ -27,7 +27,7 @@ from rostersync.operators.entries import (
     valid_entries,
 )
 from rostersync.operators.merge import resolve_managers, sync_summary, tombstone, upsert
-from rostersync.operators.tracker import BROADCAST_MAX_ROWS
+from rostersync.operators.sizing import BROADCAST_MAX_ROWS
 from rostersync.sources.store import MirrorStore, shared_work_dir
 
 
