@@ -3,9 +3,11 @@
 Each run is one lazy plan from the entry scan to the new mirror version:
 validate -> select -> map -> fold (map-side combined) -> full outer join with
 the mirror on ``username`` -> tombstone against the full listing -> resolve
-managers -> write. Only three scalars reach the driver (the watermark and two
-batch ids); no account row does. The tombstoned mirror is checkpointed to the
-shared checkpoint folder before manager resolution, which reads it twice.
+managers -> write. Only scalars reach the driver (the watermark, batch ids and
+counts); no account row does. The tombstoned mirror is checkpointed to the
+shared checkpoint folder before manager resolution, which reads it twice; it
+carries change flags, so the run summary is one aggregate over the checkpoint
+rather than a join of the old and new versions.
 """
 
 from __future__ import annotations
@@ -26,8 +28,9 @@ from rostersync.operators.entries import (
     rejected_entries,
     valid_entries,
 )
-from rostersync.operators.merge import resolve_managers, sync_summary, tombstone, upsert
-from rostersync.operators.sizing import BROADCAST_MAX_ROWS
+from rostersync.operators.merge import flagged_summary, resolve_managers, tombstone, upsert
+from rostersync.operators.sizing import fits
+from rostersync.schema import MIRROR_COLUMNS
 from rostersync.sources.store import MirrorStore, shared_work_dir
 
 
@@ -75,11 +78,11 @@ def _fold(entries: DataFrame) -> DataFrame:
 
 
 def _merge(before: DataFrame, entries: DataFrame) -> DataFrame:
-    """Fold ``entries`` and merge them; a fold of at most ``BROADCAST_MAX_ROWS``
-    accounts (checked with a bounded count) is broadcast instead of shuffling the mirror."""
+    """Fold ``entries`` and merge them, flagging changed rows; a fold of at most
+    ``BROADCAST_MAX_ROWS`` accounts (checked with a bounded count) is broadcast
+    instead of shuffling the mirror."""
     folded = _fold(entries).persist()
-    small = folded.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
-    return upsert(before, folded, small=small)
+    return upsert(before, folded, small=fits(folded), flag=True)
 
 
 def _finish(
@@ -94,21 +97,22 @@ def _finish(
 ) -> SyncResult:
     shared_work_dir(spark)
     staged = merged.checkpoint(eager=True)
-    version = store.write(resolve_managers(staged), label)
+    version = store.write(resolve_managers(staged.select(*MIRROR_COLUMNS)), label)
     store.write_rejects(rejects, version)
     after = store.read(version)
     stored_rejects = spark.read.parquet(f"{store.root}/rejects/{version}")
-    summary = sync_summary(before, after, stored_rejects).select(
+    n_rejected = stored_rejects.count()
+    summary = flagged_summary(staged).select(
         F.lit(version).alias("version"),
         F.lit(run).alias("run"),
         F.lit(as_of).cast("date").alias("as_of"),
         "inserted",
         "updated",
         "deleted",
-        "rejected",
+        F.lit(n_rejected).cast("bigint").alias("rejected"),
     )
     store.append_summary(summary)
-    return SyncResult(version, after, stored_rejects, summary)
+    return SyncResult(version, after, stored_rejects, store.read_summaries().where(F.col("version") == version))
 
 
 def incremental_sync(
@@ -134,7 +138,7 @@ def incremental_sync(
     delta = changed_since(valid_entries(entries), watermark)
     merged = _merge(before, delta)
     listing = listing_keys(entries, bounds.newest_full)
-    tomb = tombstone(merged, listing, as_of, max_deleted_fraction)
+    tomb = tombstone(merged, listing, as_of, max_deleted_fraction, flag=True)
     rejects = rejected_entries(delta_entries(entries))
     return _finish(spark, store, before, tomb, rejects, "incremental", as_of)
 
@@ -154,7 +158,7 @@ def full_sync(
     as_of = as_of or bounds.newest_day
     batch = entries.where(F.col("batch_id") == F.lit(bounds.newest_full))
     merged = _merge(before, valid_entries(batch))
-    tomb = tombstone(merged, listing_keys(entries, bounds.newest_full), as_of, max_deleted_fraction)
+    tomb = tombstone(merged, listing_keys(entries, bounds.newest_full), as_of, max_deleted_fraction, flag=True)
     return _finish(spark, store, before, tomb, rejected_entries(batch), "full", as_of)
 
 
@@ -173,4 +177,5 @@ def initial_load(spark: SparkSession, entries: DataFrame, store: MirrorStore) ->
     before = store.create()
     merged = _merge(before, valid_entries(batch))
     as_of = dt.datetime.strptime(str(bounds.oldest_full // 10), "%Y%m%d").date()
+    merged = merged.withColumn("_tombstoned", F.lit(False))
     return _finish(spark, store, before, merged, rejected_entries(batch), "initial", as_of)
