@@ -139,7 +139,7 @@ FROM account_mirror WHERE mail IS NOT NULL
 """
 
 
-# Reference SQL (DuckDB dialect) for the avatar jobs over avatar_payloads,
+# Check SQL (DuckDB dialect) for the avatar jobs over avatar_payloads,
 # account_mirror and directory_entries (for the run day).
 
 _PLACEHOLDER_SQL = "'https://avatar.example.org/avatar/00000000000000000000000000000000?s=40'"

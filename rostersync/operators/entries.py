@@ -162,7 +162,7 @@ def batch_date(batch_id: Column | str = "batch_id") -> Column:
     return F.try_to_date(F.floor(b / 10).cast("string"), "yyyyMMdd")
 
 
-# Reference SQL (DuckDB dialect) for the entry operators, over a table named
+# Check SQL (DuckDB dialect) for the entry operators, over a table named
 # directory_entries; the merge operators build on these fragments.
 
 

@@ -113,7 +113,7 @@ def reporting_depth_by_department(mirror: DataFrame, chart: DataFrame) -> DataFr
     )
 
 
-# Reference SQL for the chain walk; DuckDB's recursive CTE plays the role of the loop.
+# Check SQL for the chain walk; DuckDB's recursive CTE plays the role of the loop.
 ORG_CHART_SQL = """
 WITH RECURSIVE chain(username, ancestor, depth, path) AS (
   SELECT username, manager, 1, [username, manager]

@@ -250,7 +250,7 @@ def monthly_headcount(mirror: DataFrame, start: dt.date | str, end: dt.date | st
 
 
 def monthly_headcount_sql(start: str, end: str) -> str:
-    """Reference SQL for ``monthly_headcount`` between two month ends."""
+    """Check SQL for ``monthly_headcount`` between two month ends."""
     return f"""
 WITH months AS (
   SELECT last_day(m)::DATE AS month_end

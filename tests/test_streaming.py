@@ -31,7 +31,7 @@ def _feed(spark, small_dir, folder):
     return chosen
 
 
-def _reference(small_dir, folder, batch_ids):
+def _sequential_sql(small_dir, folder, batch_ids):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     con.execute(
@@ -63,7 +63,7 @@ def test_stream_equals_batches_in_order_and_survives_restart(spark, small_dir):
     q.awaitTermination()
     got = rows_of(store.read().select(*MIRROR_COLUMNS).collect())
     assert len(store.versions()) == len(batch_ids)
-    assert same_bag(got, _reference(small_dir, folder, batch_ids))
+    assert same_bag(got, _sequential_sql(small_dir, folder, batch_ids))
 
     # A restart on the same checkpoint finds nothing new and writes nothing.
     q = sync_stream(spark, f"{folder}/feed", store, f"{folder}/ckpt", mirror)
