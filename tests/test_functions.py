@@ -77,6 +77,7 @@ def test_avatar_url_ignores_case_not_spaces(spark):
 
 
 def _entry(key, sam="same", uac="512", created="20200101000000.0Z", changed="20261001000000.0Z"):
+    """A made-up export entry; the odd keys, masks and dates are deliberate."""
     row = {f.name: None for f in ENTRY_SCHEMA.fields}
     row.update(entry_key=key, batch_id=202610010, batch_kind="delta", userAccountControl=uac,
                whenCreated=created, whenChanged=changed)
