@@ -45,7 +45,9 @@ def apply_export_batch(
     earlier than the stored row's ``changed`` is stale and dropped uncounted. A
     full batch then tombstones what its own listing lacks, dated by the batch day.
     Managers are resolved last, over a checkpointed copy (which also keeps the
-    plan the resolution is analysed against short). ``small`` says the batch is small enough to
+    plan the resolution is analysed against short); the join of the DN mapping is
+    left to adaptive execution, which broadcasts it when its measured size is
+    small, sparing one counting job per batch. ``small`` says the batch is small enough to
     broadcast: stored change days are then fetched for the batch's keys only and
     the merge does not shuffle the mirror.
     """
@@ -62,7 +64,7 @@ def apply_export_batch(
     merged = upsert(mirror, fold_accounts(fresh), small=small)
     if kind == FULL:
         merged = tombstone(merged, listing_keys(batch, batch_id), _batch_day(batch_id), check_empty=False)
-    return resolve_managers(merged.checkpoint(eager=True))
+    return resolve_managers(merged.checkpoint(eager=True), size_check=False)
 
 
 def make_batch_writer(store: MirrorStore, initial_mirror: DataFrame | None, broadcast_batches: bool = False):
