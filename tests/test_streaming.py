@@ -91,3 +91,13 @@ def test_change_counts_do_not_depend_on_trigger_size(spark, small_dir):
         results.append(sorted(tuple(r) for r in read_change_counts(spark, f"{run}/partials").collect()))
     assert results[0] == results[1]
     assert len(results[0]) == len({r[0] for r in results[0]})
+
+    # Restarting on a finished checkpoint, or replaying an epoch, adds no rows.
+    run = os.path.join(folder, "run1")
+    change_counts_stream(spark, f"{folder}/feed", f"{run}/partials", f"{run}/ckpt").awaitTermination()
+    from rostersync.sources.store import write_once
+    from rostersync.streaming.change_counts import partial_counts
+
+    replayed = spark.read.schema(read_entries(spark, f"{folder}/feed").schema).parquet(f"{folder}/feed")
+    assert write_once(partial_counts(replayed), f"{run}/partials/epoch={0:012d}") is False
+    assert sorted(tuple(r) for r in read_change_counts(spark, f"{run}/partials").collect()) == results[0]
