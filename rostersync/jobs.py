@@ -23,7 +23,7 @@ from rostersync.operators import avatars, entries as ent, feed, graph, merge, re
 from rostersync.plans import sync as sync_plans
 from rostersync.plans.avatars import refresh_avatars
 from rostersync.plans.stats import write_daily_stats
-from rostersync.schema import MIRROR_COLUMNS, MIRROR_SCHEMA
+from rostersync.schema import MIRROR_COLUMNS, MIRROR_SCHEMA, key_violations
 from rostersync.sources.store import MirrorStore, new_job_dir
 from rostersync.sources.tables import read_entries, read_table, table_path
 from rostersync.streaming.change_counts import change_counts_stream, read_change_counts
@@ -110,6 +110,11 @@ def batch_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return ent.batch_key_violations(_entries(spark, data_dir))
 
 
+def mirror_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usernames stored more than once or NULL: the mirror's key rule, checked."""
+    return key_violations(_mirror(spark, data_dir), "username")
+
+
 def high_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest stored change day and newest avatar check day."""
     return _mirror(spark, data_dir).agg(

@@ -187,3 +187,8 @@ def key_violations(df: DataFrame, key: str | list[str]) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
         .where((F.col("n") > 1) | null_key)
     )
+
+
+MIRROR_KEY_VIOLATIONS_SQL = """
+SELECT username, count(*) AS n FROM account_mirror GROUP BY username HAVING count(*) > 1 OR username IS NULL
+"""

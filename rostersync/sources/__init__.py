@@ -8,6 +8,7 @@ from rostersync.sources.tables import (
     read_table,
     read_tables,
     table_path,
+    write_jdbc_table,
 )
 
 __all__ = [
@@ -20,4 +21,5 @@ __all__ = [
     "read_tables",
     "shared_work_dir",
     "table_path",
+    "write_jdbc_table",
 ]

@@ -88,3 +88,23 @@ def flatten_attribute_map(df: DataFrame, map_column: str, attributes: list[str]
     batch = [n for n, _ in BATCH_COLUMNS]
     m = F.col(map_column)
     return df.select(*batch, *[F.try_element_at(m, F.lit(a)).alias(a) for a in attributes])
+
+
+def write_jdbc_table(
+    df: DataFrame,
+    url: str,
+    table: str,
+    properties: dict | None = None,
+    mode: str = "append",
+    num_partitions: int | None = None,
+) -> None:
+    """Publish a DataFrame (a mirror version, a stats row) to a database table.
+
+    ``num_partitions`` caps the number of concurrent connections: the frame is
+    coalesced to that many partitions, each writing over its own connection.
+    """
+    out = df.coalesce(num_partitions) if num_partitions else df
+    writer = out.write.format("jdbc").option("url", url).option("dbtable", table).mode(mode)
+    for k, v in (properties or {}).items():
+        writer = writer.option(k, v)
+    writer.save()

@@ -179,3 +179,22 @@ def test_plans_stay_in_the_jvm_and_push_filters(spark, data_dir):
                  "account_version_history", "monthly_headcount", "most_changed_accounts"]:
         plan = _plan(getattr(jobs, name)(spark, data_dir))
         assert "EvalPython" not in plan and "CartesianProduct" not in plan, name
+
+
+def test_metrics_of_optional_tracker_tables(spark):
+    # Small made-up tracker tables: workflow entries and plugin states.
+    tables = {
+        "os_wfentry": spark.createDataFrame([("wf1",), ("wf1",), ("wf2",), (None,)], "name string"),
+        "pluginstate": spark.createDataFrame([("true",), ("false",), ("TRUE",), ("true",)], "pluginenabled string"),
+        "fileattachment": spark.createDataFrame([(None,), (None,)], "filesize bigint"),
+        "cwd_user": spark.createDataFrame([(1,), (2,)], "id bigint"),
+        "cwd_user_attributes": spark.createDataFrame(
+            [(1, "login.previousLoginMillis"), (1, "login.previousLoginMillis"), (3, "login.previousLoginMillis"),
+             (2, "login.count")],
+            "user_id bigint, attribute_name string",
+        ),
+    }
+    got = {r["metric"]: r["value"] for r in tracker.tracker_metrics(tables).collect()}
+    assert got == {
+        "workflows": 2, "plugins": 2, "attachments": 2, "attachments_gb": None, "users": 2, "users_active": 2,
+    }
