@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rostersync.schema import ENTRY_ATTRIBUTES, ENTRY_SCHEMA, MAP_ENTRY_SCHEMA, BATCH_COLUMNS
 
@@ -72,11 +73,10 @@ def read_entries(
         df = spark.read.schema(ENTRY_SCHEMA).format(fmt).load(path)
         return df.select(*batch, *[F.col(a).cast("string").alias(a) for a in attributes])
     if layout == "map":
-        schema = MAP_ENTRY_SCHEMA
-        if map_column != "attributes":
-            schema = schema.fromJson(schema.jsonValue())
-            schema.fields[-1].name = map_column
-            schema.names[-1] = map_column
+        schema = T.StructType(
+            MAP_ENTRY_SCHEMA.fields[:-1]
+            + [T.StructField(map_column, T.MapType(T.StringType(), T.StringType()), True)]
+        )
         df = spark.read.schema(schema).format(fmt).load(path)
         return flatten_attribute_map(df, map_column, attributes)
     raise ValueError(f"unknown entry layout {layout!r}")

@@ -109,3 +109,23 @@ def test_reject_reasons_partition_the_input(spark):
     kept = {r["entry_key"] for r in valid_entries(df).collect()}
     assert kept == {"ok", "nochange"}
     assert kept.isdisjoint(reasons)
+
+
+def test_map_layout_reads_like_column_layout(spark, small_dir, tmp_path):
+    from rostersync.schema import ENTRY_ATTRIBUTES
+    from rostersync.sources.tables import read_entries, table_path
+
+    cols = read_entries(spark, table_path(small_dir, "directory_entries"))
+    as_map = cols.select(
+        "entry_key", "batch_id", "batch_kind", "exported_at",
+        F.map_from_entries(
+            F.filter(
+                F.array(*[F.struct(F.lit(a).alias("k"), F.col(a).alias("v")) for a in ENTRY_ATTRIBUTES]),
+                lambda e: e["v"].isNotNull(),
+            )
+        ).alias("attrs"),
+    )
+    as_map.write.parquet(str(tmp_path / "entries_map"))
+    back = read_entries(spark, str(tmp_path / "entries_map"), layout="map", map_column="attrs")
+    assert back.columns == cols.columns
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, cols.collect()))
