@@ -89,8 +89,8 @@ def entries_to_accounts(entries: DataFrame) -> DataFrame:
     return map_entries(valid_entries(entries))
 
 
-def fold_accounts(mapped: DataFrame) -> DataFrame:
-    """Fold the mapped entries of each username into one row.
+def fold_accounts(mapped: DataFrame, per_batch: bool = False) -> DataFrame:
+    """Fold the mapped entries of each username (of each batch, with ``per_batch``) into one row.
 
     ``mapped`` must carry ``_whenChanged`` (see ``map_entries(keep=...)``). Each
     column takes its non-NULL value from the entry with the greatest whenChanged
@@ -103,7 +103,8 @@ def fold_accounts(mapped: DataFrame) -> DataFrame:
         for c in MAPPED_COLUMNS
     ]
     aggs.append(F.count(F.lit(1)).alias("entries"))
-    folded = mapped.groupBy("username").agg(*aggs)
+    keys = ["username", "batch_id"] if per_batch else ["username"]
+    folded = mapped.groupBy(*keys).agg(*aggs)
     return folded.withColumn("is_active", is_enabled("useraccountcontrol"))
 
 

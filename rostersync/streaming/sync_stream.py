@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,37 +36,62 @@ def _batch_day(batch_id: int) -> dt.date:
     return dt.datetime.strptime(str(batch_id // 10), "%Y%m%d").date()
 
 
-def apply_export_batch(
-    mirror: DataFrame, batch: DataFrame, batch_id: int, kind: str, small: bool = False
+def fresh_entries(mapped: DataFrame, mirror: DataFrame) -> DataFrame:
+    """Mapped entries of a run of export batches, stale ones dropped.
+
+    An entry is stale when its change day is earlier than the stored row's
+    ``changed`` at the time its batch is applied. That running day is the greater
+    of the stored day before the run and the newest change day of the account in
+    any earlier batch of the run (a dropped entry is older than it, so it never
+    raises it), which makes the rule set-based: newest day per (account, batch),
+    a window over the account's earlier batches (one row per batch, so a hot
+    account stays small), and one join with the stored days.
+    """
+    per_batch = mapped.groupBy("username", "batch_id").agg(F.max("changed").alias("_batch_newest"))
+    earlier = Window.partitionBy("username").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_batch.select("username", "batch_id", F.max("_batch_newest").over(earlier).alias("_prior"))
+    stored = mirror.select("username", F.col("changed").alias("_stored_changed"))
+    bound = F.greatest(F.col("_prior"), F.col("_stored_changed"))
+    return (
+        mapped.join(prior, ["username", "batch_id"], "left")
+        .join(stored, "username", "left")
+        .where(F.col("changed").isNull() | bound.isNull() | (F.col("changed") >= bound))
+        .drop("_prior", "_stored_changed")
+    )
+
+
+def fold_run(batches: DataFrame, mirror: DataFrame) -> DataFrame:
+    """Valid, fresh entries of a run of export batches folded per (account, batch)."""
+    mapped = map_entries(valid_entries(batches), keep=["whenChanged"])
+    return fold_accounts(fresh_entries(mapped, mirror), per_batch=True)
+
+
+def apply_folded_batch(
+    mirror: DataFrame, folded: DataFrame, batch: DataFrame, batch_id: int, kind: str, small: bool = False
 ) -> DataFrame:
-    """The mirror after one export batch.
-
-    Valid entries merge as in ``upsert``, except that an entry whose change day is
-    earlier than the stored row's ``changed`` is stale and dropped uncounted. A
-    full batch then tombstones what its own listing lacks, dated by the batch day.
-    Managers are resolved last, over a checkpointed copy (which also keeps the
-    plan the resolution is analysed against short); the join of the DN mapping is
-    left to adaptive execution, which broadcasts it when its measured size is
-    small, sparing one counting job per batch. ``small`` says the batch is small enough to
-    broadcast: stored change days are then fetched for the batch's keys only and
-    the merge does not shuffle the mirror.
+    """The mirror after one export batch whose entries are already folded.
+
+    Folded rows merge as in ``upsert``; a full batch then tombstones what its own
+    listing lacks, dated by the batch day. Managers are resolved last, over a
+    checkpointed copy (which also keeps the plan the resolution is analysed
+    against short); the join of the DN mapping is left to adaptive execution,
+    which broadcasts it when its measured size is small.
     """
-    mapped = map_entries(valid_entries(batch), keep=["whenChanged"])
-    keys = mapped.select("username").distinct()
-    if small:
-        keys = F.broadcast(keys)
-    stored = mirror.select(F.col("username"), F.col("changed").alias("_s_changed")).join(keys, "username")
-    if small:
-        stored = F.broadcast(stored)
-    fresh = mapped.join(stored, "username", "left").where(
-        F.col("changed").isNull() | F.col("_s_changed").isNull() | (F.col("changed") >= F.col("_s_changed"))
-    ).drop("_s_changed")
-    merged = upsert(mirror, fold_accounts(fresh), small=small)
+    merged = upsert(mirror, folded, small=small)
     if kind == FULL:
         merged = tombstone(merged, listing_keys(batch, batch_id), _batch_day(batch_id), check_empty=False)
     return resolve_managers(merged.checkpoint(eager=True), size_check=False)
 
 
+def apply_export_batch(
+    mirror: DataFrame, batch: DataFrame, batch_id: int, kind: str, small: bool = False
+) -> DataFrame:
+    """The mirror after one export batch: stale entries dropped, the rest folded
+    and merged, a full batch's listing tombstoned, managers resolved."""
+    folded = fold_run(batch, mirror).drop("batch_id")
+    return apply_folded_batch(mirror, folded, batch, batch_id, kind, small)
+
+
 def make_batch_writer(store: MirrorStore, initial_mirror: DataFrame | None, broadcast_batches: bool = False):
     """The ``foreachBatch`` function that applies micro-batches to ``store``.
 
@@ -90,16 +115,24 @@ def make_batch_writer(store: MirrorStore, initial_mirror: DataFrame | None, broa
             applied = {v.rsplit("-", 1)[-1] for v in store.versions()}
             latest = store.latest()
             write_once(micro.transform(rejected_entries), f"{store.root}/rejects/epoch={epoch_id:012d}")
-            for row in batches:
-                label = f"b{row['batch_id']}"
-                if label in applied:
-                    continue
-                current = store.read(latest) if latest else initial_mirror
-                if current is None:
-                    raise ValueError("no mirror to apply the feed to")
-                batch = micro.where(F.col("batch_id") == F.lit(row["batch_id"]))
+            todo = [r for r in batches if f"b{r['batch_id']}" not in applied]
+            if not todo:
+                return
+            current = store.read(latest) if latest else initial_mirror
+            if current is None:
+                raise ValueError("no mirror to apply the feed to")
+            # Stale entries and folds of all pending batches in one set-based pass.
+            pending = micro.where(F.col("batch_id").isin([r["batch_id"] for r in todo]))
+            folded_run = fold_run(pending, current).checkpoint(eager=True)
+            for row in todo:
+                batch_id = row["batch_id"]
+                batch = micro.where(F.col("batch_id") == F.lit(batch_id))
+                folded = folded_run.where(F.col("batch_id") == F.lit(batch_id)).drop("batch_id")
                 small = broadcast_batches and row["rows"] <= BROADCAST_MAX_ROWS
-                latest = store.write(apply_export_batch(current, batch, row["batch_id"], row["kind"], small), label)
+                latest = store.write(
+                    apply_folded_batch(current, folded, batch, batch_id, row["kind"], small), f"b{batch_id}"
+                )
+                current = store.read(latest)
         finally:
             micro.unpersist()
 
