@@ -42,10 +42,6 @@ def reject_reason(entries_key: Column | None = None) -> Column:
     )
 
 
-def with_reason(entries: DataFrame) -> DataFrame:
-    return entries.withColumn("_reason", reject_reason())
-
-
 def valid_entries(entries: DataFrame) -> DataFrame:
     """Entries that can be applied; together with ``rejected_entries`` they partition the input."""
     return entries.where(reject_reason().isNull())
