@@ -28,7 +28,7 @@ from rostersync.operators.entries import (
     rejected_entries,
     valid_entries,
 )
-from rostersync.operators.merge import flagged_summary, resolve_managers, tombstone, upsert
+from rostersync.operators.merge import EmptyListingError, flagged_summary, resolve_managers, tombstone, upsert
 from rostersync.operators.sizing import fits
 from rostersync.schema import MIRROR_COLUMNS
 from rostersync.sources.store import MirrorStore, shared_work_dir
@@ -85,6 +85,15 @@ def _merge(before: DataFrame, entries: DataFrame) -> DataFrame:
     return upsert(before, folded, small=fits(folded), flag=True)
 
 
+def _listing(entries: DataFrame, bounds: FeedBounds) -> DataFrame:
+    """The newest full export's account keys. Its id was found among the feed's
+    rows, so the listing has at least one key; no full export at all is refused
+    here rather than by counting the listing."""
+    if bounds.newest_full is None:
+        raise EmptyListingError("the feed holds no full export; refusing to tombstone every account")
+    return listing_keys(entries, bounds.newest_full)
+
+
 def _finish(
     spark: SparkSession,
     store: MirrorStore,
@@ -134,11 +143,11 @@ def incremental_sync(
     before = mirror if mirror is not None else store.read()
     bounds = feed_bounds(entries)
     as_of = as_of or bounds.newest_day
+    listing = _listing(entries, bounds)
     watermark = mirror_watermark(before)
     delta = changed_since(valid_entries(entries), watermark)
     merged = _merge(before, delta)
-    listing = listing_keys(entries, bounds.newest_full)
-    tomb = tombstone(merged, listing, as_of, max_deleted_fraction, flag=True)
+    tomb = tombstone(merged, listing, as_of, max_deleted_fraction, check_empty=False, flag=True)
     rejects = rejected_entries(delta_entries(entries))
     return _finish(spark, store, before, tomb, rejects, "incremental", as_of)
 
@@ -156,9 +165,10 @@ def full_sync(
     before = mirror if mirror is not None else store.read()
     bounds = feed_bounds(entries)
     as_of = as_of or bounds.newest_day
+    listing = _listing(entries, bounds)
     batch = entries.where(F.col("batch_id") == F.lit(bounds.newest_full))
     merged = _merge(before, valid_entries(batch))
-    tomb = tombstone(merged, listing_keys(entries, bounds.newest_full), as_of, max_deleted_fraction, flag=True)
+    tomb = tombstone(merged, listing, as_of, max_deleted_fraction, check_empty=False, flag=True)
     return _finish(spark, store, before, tomb, rejected_entries(batch), "full", as_of)
 
 
