@@ -75,3 +75,26 @@ def test_initial_load_creates_typed_target_then_first_version(spark, small_dir):
     rows = result.mirror.collect()
     assert rows and all(r["is_deleted"] is False and r["deleted"] is None for r in rows)
     assert len({r["username"] for r in rows}) == len(rows)
+
+
+def test_nightly_run_writes_sync_avatars_and_stats(spark, small_dir):
+    from rostersync.plans.pipeline import nightly_run
+
+    root = tempfile.mkdtemp(prefix="nightly-")
+    store = MirrorStore(spark, f"{root}/store")
+    result = nightly_run(
+        spark,
+        jobs._entries(spark, small_dir),
+        store,
+        mirror=jobs._mirror(spark, small_dir),
+        payloads=jobs._t(spark, small_dir, "avatar_payloads"),
+        placeholder_url=jobs.PLACEHOLDER_URL,
+        avatar_base_url=jobs.AVATAR_BASE_URL,
+        tracker_tables={n: jobs._t(spark, small_dir, n) for n in jobs.TRACKER_TABLES},
+        stats_target=f"{root}/stats",
+    )
+    assert len(store.versions()) == 2
+    day = result.sync.summary.first()["as_of"]
+    live_checked = result.mirror.where("is_deleted = false").select("gravatar_check_date").distinct().collect()
+    assert [r[0] for r in live_checked] == [day]
+    assert result.stats.first()["date"] == day
