@@ -128,7 +128,7 @@ def filters_view(searchrequest: DataFrame, users: DataFrame, sharepermissions: D
     )
 
 
-# Tracker usage metrics: (metric, table, how it is computed), as in the tracker's own stats job.
+# Tracker usage metrics, in the order they are listed: (metric, table, how it is computed).
 METRIC_SPECS = [
     ("issues", "jiraissue", "rows"),
     ("projects", "project", "rows"),

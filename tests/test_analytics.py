@@ -198,3 +198,21 @@ def test_metrics_of_optional_tracker_tables(spark):
     assert got == {
         "workflows": 2, "plugins": 2, "attachments": 2, "attachments_gb": None, "users": 2, "users_active": 2,
     }
+
+
+def test_report_parameters(spark):
+    mirror = mirror_rows(spark, [
+        {"username": "a", "department": "D", "region": "R", "is_active": True, "created": dt.date(2025, 1, 5),
+         "manager": "b"},
+        {"username": "b", "department": "D", "region": None, "is_active": False, "is_deleted": True,
+         "created": dt.date(2025, 3, 1), "deleted": dt.date(2026, 2, 1), "manager": "c"},
+        {"username": "c", "department": None, "region": "R", "is_active": True, "created": None, "manager": "d"},
+    ])
+    by_region = {r["region"]: (r["n"], r["n_active"], r["n_deleted"]) for r in reports.headcount_by(mirror, "region").collect()}
+    assert by_region == {"R": (2, 2, 0), None: (1, 0, 1)}
+    years = {r["year"]: (r["joined"], r["departed"]) for r in reports.joiners_leavers(mirror, "year").collect()}
+    assert years == {dt.date(2025, 1, 1): (2, 0), dt.date(2026, 1, 1): (0, 1)}
+    picked = spark.createDataFrame([("b",), ("a",)], "username string")
+    assert [r["username"] for r in reports.former_accounts(mirror, picked).collect()] == ["b"]
+    capped = sorted(tuple(r) for r in graph.org_chart(mirror, max_depth=2).collect())
+    assert capped == [("a", "b", 1), ("a", "c", 2), ("b", "c", 1), ("b", "d", 2), ("c", "d", 1)]
