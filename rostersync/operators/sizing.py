@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest table broadcast to the executors, in rows.
+# Largest narrow table broadcast to the executors, in rows: lookups (id, name) and
+# the DN -> username mapping, a few hundred bytes per row at most.
 BROADCAST_MAX_ROWS = 1_000_000
 
+# Largest folded delta merged by broadcast, in rows: a folded account carries the
+# 26 mapped columns (street addresses can reach kilobytes), so the bound is lower.
+MERGE_BROADCAST_MAX_ROWS = 200_000
+
 
 def fits(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` rows."""

@@ -29,7 +29,7 @@ from rostersync.operators.entries import (
     valid_entries,
 )
 from rostersync.operators.merge import EmptyListingError, flagged_summary, resolve_managers, tombstone, upsert
-from rostersync.operators.sizing import fits
+from rostersync.operators.sizing import MERGE_BROADCAST_MAX_ROWS, fits
 from rostersync.schema import MIRROR_COLUMNS
 from rostersync.sources.store import MirrorStore, shared_work_dir
 
@@ -79,10 +79,10 @@ def _fold(entries: DataFrame) -> DataFrame:
 
 def _merge(before: DataFrame, entries: DataFrame) -> DataFrame:
     """Fold ``entries`` and merge them, flagging changed rows; a fold of at most
-    ``BROADCAST_MAX_ROWS`` accounts (checked with a bounded count) is broadcast
+    ``MERGE_BROADCAST_MAX_ROWS`` accounts (checked with a bounded count) is broadcast
     instead of shuffling the mirror."""
     folded = _fold(entries).persist()
-    return upsert(before, folded, small=fits(folded), flag=True)
+    return upsert(before, folded, small=fits(folded, MERGE_BROADCAST_MAX_ROWS), flag=True)
 
 
 def _listing(entries: DataFrame, bounds: FeedBounds) -> DataFrame:

@@ -27,7 +27,7 @@ from rostersync.operators.entries import (
     valid_entries,
 )
 from rostersync.operators.merge import resolve_managers, tombstone, upsert
-from rostersync.operators.sizing import BROADCAST_MAX_ROWS
+from rostersync.operators.sizing import MERGE_BROADCAST_MAX_ROWS
 from rostersync.schema import ENTRY_SCHEMA
 from rostersync.sources.store import MirrorStore, shared_work_dir, write_once
 
@@ -95,7 +95,7 @@ def apply_export_batch(
 def make_batch_writer(store: MirrorStore, initial_mirror: DataFrame | None, broadcast_batches: bool = False):
     """The ``foreachBatch`` function that applies micro-batches to ``store``.
 
-    With ``broadcast_batches`` an export batch of at most ``BROADCAST_MAX_ROWS``
+    With ``broadcast_batches`` an export batch of at most ``MERGE_BROADCAST_MAX_ROWS``
     rows (its size is known from the micro-batch) is merged by broadcast, which
     spares one shuffle of the mirror per batch; it costs extra broadcast jobs, so
     it pays off only when the mirror is much larger than a batch.
@@ -128,7 +128,7 @@ def make_batch_writer(store: MirrorStore, initial_mirror: DataFrame | None, broa
                 batch_id = row["batch_id"]
                 batch = micro.where(F.col("batch_id") == F.lit(batch_id))
                 folded = folded_run.where(F.col("batch_id") == F.lit(batch_id)).drop("batch_id")
-                small = broadcast_batches and row["rows"] <= BROADCAST_MAX_ROWS
+                small = broadcast_batches and row["rows"] <= MERGE_BROADCAST_MAX_ROWS
                 latest = store.write(
                     apply_folded_batch(current, folded, batch, batch_id, row["kind"], small), f"b{batch_id}"
                 )
