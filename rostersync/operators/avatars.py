@@ -18,8 +18,9 @@ from rostersync.functions import as_date, avatar_url
 from rostersync.schema import MIRROR_COLUMNS
 
 CHUNK_SIZE = 4096
-# Most placeholder chunks accepted; a larger "placeholder" is not an avatar image.
-MAX_PLACEHOLDER_CHUNKS = 100_000
+# Most placeholder chunks accepted (a 4 MiB image); the hashes become a literal
+# array in generated code, and a larger "placeholder" is not an avatar image.
+MAX_PLACEHOLDER_CHUNKS = 1024
 
 
 def chunk_hashes(content: Column | str, size: int = CHUNK_SIZE) -> Column:
