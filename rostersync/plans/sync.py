@@ -1,9 +1,9 @@
 """Directory sync runs: initial load, incremental run and full run.
 
 Each run is one lazy plan from the entry scan to the new mirror version:
-validate -> select -> map -> fold (map-side combined) -> full outer join with
-the mirror on ``username`` -> tombstone against the full listing -> resolve
-managers -> write. Only scalars reach the driver (the watermark, batch ids and
+validate -> select -> map -> fold (map-side combined) -> merge with the mirror
+on ``username`` (broadcast when the fold is checked to be small, else a full
+outer join) -> tombstone against the full listing -> resolve managers -> write. Only scalars reach the driver (the watermark, batch ids and
 counts); no account row does. The tombstoned mirror is checkpointed to the
 shared checkpoint folder before manager resolution, which reads it twice; it
 carries change flags, so the run summary is one aggregate over the checkpoint

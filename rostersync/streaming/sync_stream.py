@@ -2,9 +2,12 @@
 
 The state of this stream is the mirror itself, kept as versions in a
 ``MirrorStore``; no Spark state store is involved. Each micro-batch may hold
-several export batches (a catch-up after a pause); they are applied one by one
-in ascending ``batch_id``, and every export batch writes one mirror version
-labelled with its id. A version that already exists marks its batch as applied,
+several export batches (a catch-up after a pause). Stale entries are dropped
+and the rest folded per (account, batch) for all pending batches in one
+set-based pass; then the batches are applied one by one in ascending
+``batch_id`` (merge, tombstones of a full batch, manager resolution, which is
+path-dependent), and every export batch writes one mirror version labelled
+with its id. A version that already exists marks its batch as applied,
 so a micro-batch replayed after a crash changes nothing twice and ``counter``
 rises once per entry. Rejected entries of each micro-batch are quarantined once
 under its epoch id; a replay finds them complete and writes nothing.
