@@ -136,9 +136,14 @@ def incremental_sync(
     tombstone accounts missing from the newest full listing, resolve managers and
     write the next mirror version.
 
-    ``mirror`` defaults to the store's newest version. ``as_of`` (the tombstone
-    date) defaults to the day of the newest export batch. Rejected delta entries
-    are quarantined with their reason, and one summary row is appended.
+    ``entries`` is the feed to apply. In production, pass the exports received
+    since the last run (a folder per batch): entries older than the watermark
+    day are skipped anyway, but every delta row given is validated and its
+    rejects quarantined, so handing over the whole history would rescan it each
+    run. ``mirror`` defaults to the store's newest version. ``as_of`` (the
+    tombstone date) defaults to the day of the newest export batch. Rejected
+    delta entries are quarantined with their reason, and one summary row is
+    appended.
     """
     before = mirror if mirror is not None else store.read()
     bounds = feed_bounds(entries)
