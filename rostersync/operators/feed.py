@@ -63,6 +63,17 @@ def neighbour_in_sequence(
     return out.drop("_edge", "_other", "_s_bucket", *[f"_s_{k}" for k in keys])
 
 
+def _change_bucket() -> Column:
+    """Bucket of an entry along the (whenChanged text, batch_id) order: its change
+    day, or, for entries without whenChanged (which sort first), their batch."""
+    wc = F.col("whenChanged")
+    return F.struct(
+        wc.isNotNull().alias("dated"),
+        F.substring(wc, 1, 8).alias("day"),
+        F.when(wc.isNull(), F.col("batch_id")).alias("batch"),
+    )
+
+
 def _valid_delta(entries: DataFrame) -> DataFrame:
     return valid_entries(delta_entries(entries))
 
@@ -354,7 +365,7 @@ def account_version_history(entries: DataFrame) -> DataFrame:
     department, manager DN, office or mask differ (NULL-safely) from the entry
     before it; exact repeats count once. ``valid_to`` is the next version's start.
     """
-    rows = _mapped_delta(entries, []).distinct().withColumn("_day", F.substring("whenChanged", 1, 8))
+    rows = _mapped_delta(entries, []).distinct().withColumn("_day", _change_bucket())
     order = ["whenChanged", "batch_id", *_HISTORY_VALUES]
     with_prev = neighbour_in_sequence(rows, ["username"], "_day", order, _HISTORY_VALUES, "prev", "_p_")
     same = F.lit(True)
@@ -398,7 +409,7 @@ def attribute_change_log(entries: DataFrame, mirror: DataFrame) -> DataFrame:
             F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("value")) for a in _LOG_ATTRIBUTES])
         ).alias("_kv"),
     ).select("username", "whenChanged", "batch_id", "_tie", "_kv.attribute", "_kv.value")
-    long = long.where(F.col("value").isNotNull()).withColumn("_day", F.substring("whenChanged", 1, 8))
+    long = long.where(F.col("value").isNotNull()).withColumn("_day", _change_bucket())
     seq = neighbour_in_sequence(
         long, ["username", "attribute"], "_day", ["whenChanged", "batch_id", "_tie"], ["value"], "prev", "_p_"
     )
