@@ -216,3 +216,36 @@ def test_report_parameters(spark):
     assert [r["username"] for r in reports.former_accounts(mirror, picked).collect()] == ["b"]
     capped = sorted(tuple(r) for r in graph.org_chart(mirror, max_depth=2).collect())
     assert capped == [("a", "b", 1), ("a", "c", 2), ("b", "c", 1), ("b", "d", 2), ("c", "d", 1)]
+
+
+def test_neighbours_across_buckets_match_a_sorted_scan(spark):
+    import random
+
+    from rostersync.operators.feed import _change_bucket, neighbour_in_sequence
+
+    rng = random.Random(5)
+    rows = []
+    # Made-up rows for the test: one hot account over many days, some undated rows, a second account.
+    for i in range(300):
+        wc = None if i % 37 == 0 else f"202610{1 + rng.randrange(20):02d}{rng.randrange(240000):06d}.0Z"
+        rows.append(("hot", wc, 202610010 + 10 * rng.randrange(30), rng.choice(["a", "b", None])))
+    rows += [("cold", "20261005120000.0Z", 202610050, "x"), ("cold", "20261007120000.0Z", 202610070, "y")]
+    df = spark.createDataFrame(rows, "username string, whenChanged string, batch_id bigint, v string").distinct()
+    df = df.withColumn("_b", _change_bucket())
+    order = ["whenChanged", "batch_id", "v"]
+    prev = neighbour_in_sequence(df, ["username"], "_b", order, ["v"], "prev", "_p_").collect()
+    nxt = neighbour_in_sequence(df, ["username"], "_b", order, ["v"], "next", "_n_").collect()
+
+    def key(r):
+        return tuple((x is not None, x) for x in (r[0], r[1], r[2]))
+
+    expect_prev, expect_next = {}, {}
+    for user in {r[0] for r in rows}:
+        seq = sorted({(r[1], r[2], r[3]) for r in rows if r[0] == user}, key=key)
+        for i, r in enumerate(seq):
+            expect_prev[(user, *r)] = (i > 0, seq[i - 1][2] if i > 0 else None)
+            expect_next[(user, *r)] = (i + 1 < len(seq), seq[i + 1][2] if i + 1 < len(seq) else None)
+    got_prev = {(r["username"], r["whenChanged"], r["batch_id"], r["v"]): (r["_p_has"], r["_p_v"]) for r in prev}
+    got_next = {(r["username"], r["whenChanged"], r["batch_id"], r["v"]): (r["_n_has"], r["_n_v"]) for r in nxt}
+    assert got_prev == expect_prev
+    assert got_next == expect_next
