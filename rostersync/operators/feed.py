@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostersync.functions import account_key, directory_date, directory_timestamp, is_enabled, parse_mask
-from rostersync.operators.entries import batch_date, delta_entries, valid_entries
+from rostersync.operators.entries import batch_date, delta_entries, reject_reason, valid_entries
 from rostersync.schema import ENTRY_SCHEMA
 
 
@@ -205,10 +205,13 @@ WHERE r.changed_on < b.newest_before
 def approx_daily_changers(entries: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct accounts per delta batch (HyperLogLog++, relative error ``rsd``).
 
-    The sketch is merged across partitions, so repeats of a hot key cost nothing.
+    Only valid entries' keys are counted, but every delta batch gets a row (0 when
+    all its rows were rejected). The sketch is merged across partitions, so
+    repeats of a hot key cost nothing.
     """
-    return _valid_delta(entries).groupBy("batch_id").agg(
-        F.approx_count_distinct(account_key(), rsd).cast("double").alias("approx_accounts")
+    key = F.when(reject_reason().isNull(), account_key())
+    return delta_entries(entries).groupBy("batch_id").agg(
+        F.approx_count_distinct(key, rsd).cast("double").alias("approx_accounts")
     )
 
 
@@ -218,8 +221,6 @@ def daily_change_counts(entries: DataFrame) -> DataFrame:
     Counted per (batch, account) first and per batch second, so the distinct
     count is exact and no batch's keys are gathered in one place.
     """
-    from rostersync.operators.entries import reject_reason
-
     per_key = entries.groupBy("batch_id", "batch_kind", account_key().alias("username")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(reject_reason().isNull()).alias("valid"),

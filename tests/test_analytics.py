@@ -76,11 +76,12 @@ def test_resolution_quantiles_within_five_percent(spark, data_dir):
 def test_approx_daily_changers_within_five_percent(spark, data_dir):
     entries = jobs._entries(spark, data_dir)
     est = {r["batch_id"]: r["approx_accounts"] for r in feed.approx_daily_changers(entries).collect()}
+    valid_key = F.when(feed.reject_reason().isNull(), F.coalesce("sAMAccountName", "entry_key"))
     exact = {
         r["batch_id"]: r["n"]
-        for r in feed._valid_delta(entries)
+        for r in feed.delta_entries(entries)
         .groupBy("batch_id")
-        .agg(F.count_distinct(F.coalesce("sAMAccountName", "entry_key")).alias("n"))
+        .agg(F.count_distinct(valid_key).alias("n"))
         .collect()
     }
     assert set(est) == set(exact)
