@@ -88,9 +88,10 @@ def avatar_flags(payloads: DataFrame, placeholder_url: str, size: int = CHUNK_SI
         chunk_hashes("content", size), lambda h: F.array_contains(known_arr, h)
     )
     per_fetch = payloads.select("url", "fetched_at", real.alias("_real"))
-    return per_fetch.groupBy(F.col("url").alias("_url")).agg(
-        F.max_by("_real", "fetched_at").alias("_is_real")
-    )
+    # Newest fetch wins; fetches at the same instant are settled in favour of a real
+    # body, so reruns give the same flag whatever the row order.
+    newest = F.max(F.struct("fetched_at", "_real")).getField("_real")
+    return per_fetch.groupBy(F.col("url").alias("_url")).agg(newest.alias("_is_real"))
 
 
 def flag_avatars(
