@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import glob
+import math
 import os
 import tempfile
 
@@ -63,10 +64,8 @@ def duck(data_dir):
 
 def norm(v):
     """A value in a form both engines agree on."""
-    if isinstance(v, float):
-        return round(v, 6)
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6) if v != v.to_integral_value() else int(v)
+        return float(v) if v != v.to_integral_value() else int(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -84,5 +83,23 @@ def rows_of(rows) -> list[tuple]:
     return [tuple(norm(x) for x in r) for r in rows]
 
 
+def _coarse(row):
+    return repr(tuple(round(x, 3) if isinstance(x, float) else x for x in row))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def same_bag(left, right) -> bool:
-    return sorted(map(repr, left)) == sorted(map(repr, right))
+    """Equal as bags of rows; floats compare with a relative tolerance of 1e-9, since
+    sums taken in a different order may differ in their last bits."""
+    if len(left) != len(right):
+        return False
+    return all(_close(a, b) for a, b in zip(sorted(left, key=_coarse), sorted(right, key=_coarse)))
