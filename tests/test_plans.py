@@ -98,3 +98,14 @@ def test_nightly_run_writes_sync_avatars_and_stats(spark, small_dir):
     live_checked = result.mirror.where("is_deleted = false").select("gravatar_check_date").distinct().collect()
     assert [r[0] for r in live_checked] == [day]
     assert result.stats.first()["date"] == day
+
+
+def test_flagged_summary_equals_version_comparison(spark, small_dir):
+    from rostersync.operators.merge import sync_summary
+
+    store = MirrorStore(spark, tempfile.mkdtemp(prefix="summary-"))
+    base = jobs._mirror(spark, small_dir)
+    result = incremental_sync(spark, jobs._entries(spark, small_dir), store, mirror=base)
+    flagged = result.summary.select("inserted", "updated", "deleted", "rejected").first()
+    compared = sync_summary(base, result.mirror, result.rejects).first()
+    assert tuple(flagged) == tuple(compared)
