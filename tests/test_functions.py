@@ -129,3 +129,12 @@ def test_map_layout_reads_like_column_layout(spark, small_dir, tmp_path):
     back = read_entries(spark, str(tmp_path / "entries_map"), layout="map", map_column="attrs")
     assert back.columns == cols.columns
     assert sorted(map(repr, back.collect())) == sorted(map(repr, cols.collect()))
+
+
+def test_key_violations_report_repeats_and_nulls(spark):
+    from rostersync.schema import key_violations
+
+    # Made-up keys for the test.
+    df = spark.createDataFrame([("a",), ("a",), ("b",), (None,), ("A",)], "username string")
+    got = sorted((r["username"] or "", r["n"]) for r in key_violations(df, "username").collect())
+    assert got == [("", 1), ("a", 2)]
