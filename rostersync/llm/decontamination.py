@@ -23,7 +23,7 @@ BLOCK_BYTES = 64 << 20
 
 
 def _words(text: Column) -> Column:
-    return words(ascii_lower(text), ALPHANUMERIC)
+    return F.transform(words(text, ALPHANUMERIC), ascii_lower)
 
 
 def _slices(found: Column, length: Column | int, value) -> Column:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from rostersync.sources import read_table
 
-#: Runs of digits, a-z and any non-ASCII character (for text in lower case).
-ALPHANUMERIC = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Runs of ASCII letters and digits and any non-ASCII character.
+ALPHANUMERIC = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Runs of anything but ASCII white space.
 SPACED = r"[^\x20\x09-\x0D]+"
 
@@ -23,9 +23,13 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
-def ascii_lower(text: Column) -> Column:
-    """``text`` with A-Z in lower case and every other character unchanged."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+def ascii_lower(word: Column) -> Column:
+    """``word`` with A-Z in lower case and every other character unchanged.
+
+    ``translate`` does that, but is slow; most words have nothing to change.
+    """
+    changed = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(word == F.lower(word), word).otherwise(changed)
 
 
 def words(text: Column, pattern: str) -> Column:
@@ -34,9 +38,9 @@ def words(text: Column, pattern: str) -> Column:
     return F.coalesce(found, F.array().cast("array<string>"))
 
 
-def word_hashes(text: Column, pattern: str) -> Column:
-    """One 64-bit hash per word, in order."""
-    return F.transform(words(text, pattern), lambda word: F.xxhash64(word))
+def word_hashes(text: Column, pattern: str, lower: bool = False) -> Column:
+    """One 64-bit hash per word, in order; with ``lower``, of the word with A-Z in lower case."""
+    return F.transform(words(text, pattern), lambda word: F.xxhash64(ascii_lower(word) if lower else word))
 
 
 def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
