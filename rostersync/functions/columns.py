@@ -141,9 +141,11 @@ def utc_instant(value: str | dt.datetime) -> Column:
 
 
 def epoch_millis(s: Column | str) -> Column:
-    """An instant from epoch milliseconds given as base-10 text; NULL otherwise."""
+    """An instant from epoch milliseconds given as base-10 text; NULL otherwise, and outside the years 1 to 9999."""
     s = _c(s)
-    return F.when(F.regexp_like(s, F.lit("^[+-]?[0-9]+$")), F.timestamp_millis(s.try_cast("bigint")))
+    millis = s.try_cast("bigint")
+    valid = F.regexp_like(s, F.lit("^[+-]?[0-9]+$")) & millis.between(-62_135_596_800_000, 253_402_300_799_999)
+    return F.when(valid, F.timestamp_millis(millis))
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:

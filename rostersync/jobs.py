@@ -27,7 +27,7 @@ from rostersync.schema import MIRROR_COLUMNS, MIRROR_SCHEMA, key_violations
 from rostersync.sources.store import MirrorStore, new_job_dir
 from rostersync.sources.tables import read_entries, read_table, table_path
 from rostersync.streaming.change_counts import change_counts_stream, read_change_counts
-from rostersync.streaming.sync_stream import sync_stream
+from rostersync.streaming.sync_stream import apply_staged, sync_stream
 
 # Avatar service of this directory: lookup base URL and the URL of its default image.
 AVATAR_BASE_URL = "https://avatar.example.org/avatar/"
@@ -196,10 +196,8 @@ def directory_sync_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed applied batch by batch as a stream; returns the final mirror version."""
     root = new_job_dir(spark, "sync-stream")
     store = MirrorStore(spark, f"{root}/store")
-    query = sync_stream(
-        spark, _feed_files(data_dir), store, f"{root}/checkpoint", _mirror(spark, data_dir)
-    )
-    query.awaitTermination()
+    sync_stream(spark, _feed_files(data_dir), store, f"{root}/checkpoint").awaitTermination()
+    apply_staged(store, _mirror(spark, data_dir))
     return store.read()
 
 

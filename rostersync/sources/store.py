@@ -89,10 +89,6 @@ class MirrorStore:
         v = self.versions()
         return v[-1] if v else None
 
-    def has_label(self, label: str) -> bool:
-        """Whether a complete version carries ``label`` (used to skip replays)."""
-        return any(v.endswith(f"-{label}") for v in self.versions())
-
     @property
     def layout_dir(self) -> str:
         return f"{self.root}/layout"
@@ -159,6 +155,16 @@ def write_once(df: DataFrame, folder: str) -> bool:
     return True
 
 
+def complete_folders(spark: SparkSession, parent: str) -> list[str]:
+    """Names of the subfolders of ``parent`` in which ``write_once`` completed an attempt."""
+    fs = _Fs(spark, parent)
+    return [
+        sub
+        for sub in fs.children(parent)
+        if any(fs.exists(f"{parent}/{sub}/{a}/_SUCCESS") for a in fs.children(f"{parent}/{sub}"))
+    ]
+
+
 def read_once(spark: SparkSession, parent: str, schema) -> DataFrame:
     """Everything ``write_once`` stored under the subfolders of ``parent``: one
     complete attempt per subfolder."""

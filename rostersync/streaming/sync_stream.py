@@ -1,16 +1,15 @@
 """Applying the directory export feed to the mirror as a stream.
 
-The state of this stream is the mirror itself, kept as versions in a
-``MirrorStore``; no Spark state store is involved. Each micro-batch may hold
-several export batches (a catch-up after a pause). Stale entries are dropped
-and the rest folded per (account, batch) for all pending batches in one
-set-based pass; then the batches are applied one by one in ascending
-``batch_id`` (merge, tombstones of a full batch, manager resolution, which is
-path-dependent), and every export batch writes one mirror version labelled
-with its id. A version that already exists marks its batch as applied,
-so a micro-batch replayed after a crash changes nothing twice and ``counter``
-rises once per entry. Rejected entries of each micro-batch are quarantined once
-under its epoch id; a replay finds them complete and writes nothing.
+The stream only stages what arrives: an export batch may be spread over several
+micro-batches, and a full export may tombstone accounts only once its listing is
+whole. ``apply_staged`` then applies the batches in ascending ``batch_id``: stale
+entries are dropped and the rest folded per (account, batch) in one set-based
+pass; merge, tombstones of a full batch and manager resolution, which is
+path-dependent, run batch by batch. Every batch writes one mirror version
+labelled with its id, so after a crash the run goes on with the next one.
+
+Staging is idempotent per epoch. Rows of a batch that was applied before they
+arrived are never merged out of order; they are quarantined under ``late``.
 """
 
 from __future__ import annotations
@@ -30,9 +29,8 @@ from rostersync.operators.entries import (
     valid_entries,
 )
 from rostersync.operators.merge import resolve_managers, tombstone, upsert
-from rostersync.operators.sizing import MERGE_BROADCAST_MAX_ROWS
 from rostersync.schema import ENTRY_SCHEMA
-from rostersync.sources.store import MirrorStore, shared_work_dir, write_once
+from rostersync.sources.store import MirrorStore, complete_folders, read_once, shared_work_dir, write_once
 
 
 def _batch_day(batch_id: int) -> dt.date:
@@ -70,7 +68,7 @@ def fold_run(batches: DataFrame, mirror: DataFrame) -> DataFrame:
 
 
 def apply_folded_batch(
-    mirror: DataFrame, folded: DataFrame, batch: DataFrame, batch_id: int, kind: str, small: bool = False
+    mirror: DataFrame, folded: DataFrame, batch: DataFrame, batch_id: int, kind: str
 ) -> DataFrame:
     """The mirror after one export batch whose entries are already folded.
 
@@ -80,66 +78,67 @@ def apply_folded_batch(
     against short); the join of the DN mapping is left to adaptive execution,
     which broadcasts it when its measured size is small.
     """
-    merged = upsert(mirror, folded, small=small)
+    merged = upsert(mirror, folded, small=False)
     if kind == FULL:
         merged = tombstone(merged, listing_keys(batch, batch_id), _batch_day(batch_id), check_empty=False)
     return resolve_managers(merged.checkpoint(eager=True), size_check=False)
 
 
-def apply_export_batch(
-    mirror: DataFrame, batch: DataFrame, batch_id: int, kind: str, small: bool = False
-) -> DataFrame:
-    """The mirror after one export batch: stale entries dropped, the rest folded
-    and merged, a full batch's listing tombstoned, managers resolved."""
-    folded = fold_run(batch, mirror).drop("batch_id")
-    return apply_folded_batch(mirror, folded, batch, batch_id, kind, small)
+def make_batch_writer(store: MirrorStore):
+    """The ``foreachBatch`` function that stages micro-batches in ``store``."""
 
+    def write(micro: DataFrame, epoch_id: int) -> None:
+        epoch = f"epoch={epoch_id:012d}"
+        if staged_epoch(store, epoch):
+            return
+        write_once(micro.transform(rejected_entries), f"{store.root}/rejects/{epoch}")
+        is_late = F.concat(F.lit("b"), F.col("batch_id")).isin(sorted(_applied(store)))
+        late = F.coalesce(is_late, F.lit(False))
+        write_once(micro.where(late), f"{store.root}/late/{epoch}")
+        write_once(micro.where(~late), f"{store.root}/staged/{epoch}")
 
-def make_batch_writer(store: MirrorStore, initial_mirror: DataFrame | None, broadcast_batches: bool = False):
-    """The ``foreachBatch`` function that applies micro-batches to ``store``.
+    return write
 
-    With ``broadcast_batches`` an export batch of at most ``MERGE_BROADCAST_MAX_ROWS``
-    rows (its size is known from the micro-batch) is merged by broadcast, which
-    spares one shuffle of the mirror per batch; it costs extra broadcast jobs, so
-    it pays off only when the mirror is much larger than a batch.
-    """
 
-    def write(micro: DataFrame, epoch_id: int) -> None:
-        spark = micro.sparkSession
-        shared_work_dir(spark)
-        micro = micro.persist()
-        try:
-            batches = (
-                micro.groupBy("batch_id")
-                .agg(F.max("batch_kind").alias("kind"), F.count(F.lit(1)).alias("rows"))
-                .orderBy("batch_id")
-                .collect()
-            )
-            applied = {v.rsplit("-", 1)[-1] for v in store.versions()}
-            latest = store.latest()
-            write_once(micro.transform(rejected_entries), f"{store.root}/rejects/epoch={epoch_id:012d}")
-            todo = [r for r in batches if f"b{r['batch_id']}" not in applied]
-            if not todo:
-                return
-            current = store.read(latest) if latest else initial_mirror
-            if current is None:
-                raise ValueError("no mirror to apply the feed to")
-            # Stale entries and folds of all pending batches in one set-based pass.
-            pending = micro.where(F.col("batch_id").isin([r["batch_id"] for r in todo]))
-            folded_run = fold_run(pending, current).checkpoint(eager=True)
-            for row in todo:
-                batch_id = row["batch_id"]
-                batch = micro.where(F.col("batch_id") == F.lit(batch_id))
-                folded = folded_run.where(F.col("batch_id") == F.lit(batch_id)).drop("batch_id")
-                small = broadcast_batches and row["rows"] <= MERGE_BROADCAST_MAX_ROWS
-                latest = store.write(
-                    apply_folded_batch(current, folded, batch, batch_id, row["kind"], small), f"b{batch_id}"
-                )
-                current = store.read(latest)
-        finally:
-            micro.unpersist()
+def _applied(store: MirrorStore) -> set[str]:
+    """Labels of the export batches that are part of the mirror."""
+    return {v.rsplit("-", 1)[-1] for v in store.versions()}
 
-    return write
+
+def staged_epoch(store: MirrorStore, epoch: str) -> bool:
+    """Whether a micro-batch was staged completely before."""
+    return epoch in complete_folders(store.spark, f"{store.root}/staged")
+
+
+def apply_staged(store: MirrorStore, initial_mirror: DataFrame | None = None, up_to: int | None = None) -> list[int]:
+    """Apply the staged export batches that the mirror lacks, in order; returns their ids.
+
+    Call it when the batches are whole: after an available-now run, or in a continuous
+    one with ``up_to`` set to the newest batch that is known to be complete.
+    """
+    spark = store.spark
+    shared_work_dir(spark)
+    staged = read_once(spark, f"{store.root}/staged", ENTRY_SCHEMA)
+    if up_to is not None:
+        staged = staged.where(F.col("batch_id") <= up_to)
+    batches = staged.groupBy("batch_id").agg(F.max("batch_kind").alias("kind")).orderBy("batch_id").collect()
+    applied = _applied(store)
+    todo = [r for r in batches if f"b{r.batch_id}" not in applied]
+    if not todo:
+        return []
+    latest = store.latest()
+    current = store.read(latest) if latest else initial_mirror
+    if current is None:
+        raise ValueError("no mirror to apply the feed to")
+    # Stale entries and folds of all pending batches in one set-based pass.
+    pending = staged.where(F.col("batch_id").isin([r.batch_id for r in todo]))
+    folded_run = fold_run(pending, current).checkpoint(eager=True)
+    for row in todo:
+        batch = pending.where(F.col("batch_id") == F.lit(row.batch_id))
+        folded = folded_run.where(F.col("batch_id") == F.lit(row.batch_id)).drop("batch_id")
+        merged = apply_folded_batch(current, folded, batch, row.batch_id, row.kind)
+        current = store.read(store.write(merged, f"b{row.batch_id}"))
+    return [r.batch_id for r in todo]
 
 
 def sync_stream(
@@ -147,13 +146,11 @@ def sync_stream(
     source: str,
     store: MirrorStore,
     checkpoint: str,
-    initial_mirror: DataFrame | None = None,
     fmt: str = "parquet",
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    broadcast_batches: bool = False,
 ) -> StreamingQuery:
-    """Start the stream from ``source`` (a folder of export files) into ``store``.
+    """Start staging the export files in ``source`` for ``store``; see ``apply_staged``.
 
     Progress is kept in ``checkpoint``; starting again with the same checkpoint
     resumes after the last committed micro-batch. With ``available_now`` the
@@ -164,7 +161,7 @@ def sync_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = (
         reader.load(source)
-        .writeStream.foreachBatch(make_batch_writer(store, initial_mirror, broadcast_batches))
+        .writeStream.foreachBatch(make_batch_writer(store))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from rostersync.functions import columns
 from rostersync.functions import (
     avatar_url,
     bytes_to_gib,
@@ -138,3 +139,9 @@ def test_key_violations_report_repeats_and_nulls(spark):
     df = spark.createDataFrame([("a",), ("a",), ("b",), (None,), ("A",)], "username string")
     got = sorted((r["username"] or "", r["n"]) for r in key_violations(df, "username").collect())
     assert got == [("", 1), ("a", 2)]
+
+
+def test_epoch_millis_out_of_range(spark):
+    values = spark.createDataFrame([("9223372036854775807",), ("99999999999999999999",), ("x",), ("0",)], "v string")
+    got = [r[0] for r in values.select(columns.epoch_millis("v").isNull()).collect()]
+    assert got == [True, True, True, False]

@@ -15,19 +15,19 @@ from rostersync.schema import MIRROR_COLUMNS, MIRROR_SCHEMA
 from rostersync.sources.store import MirrorStore
 from rostersync.sources.tables import read_entries, table_path
 from rostersync.streaming.change_counts import change_counts_stream, read_change_counts
-from rostersync.streaming.sync_stream import make_batch_writer, sync_stream
+from rostersync.streaming.sync_stream import apply_staged, make_batch_writer, sync_stream
 from tests.conftest import rows_of, same_bag
 
 
 def _feed(spark, small_dir, folder):
-    """A few export batches around the first full export, one Parquet file per batch."""
+    """A few export batches around the first full export, two Parquet files per batch."""
     entries = read_entries(spark, table_path(small_dir, "directory_entries"))
     full = entries.where(F.col("batch_kind") == "full").agg(F.min("batch_id")).collect()[0][0]
     ids = [r[0] for r in entries.select("batch_id").distinct().orderBy("batch_id").collect()]
     i = ids.index(full)
     chosen = ids[:2] + ids[max(i - 1, 2) : i + 2]
     for b in chosen:
-        entries.where(F.col("batch_id") == b).coalesce(1).write.parquet(f"{folder}/feed/batch={b}.parquet")
+        entries.where(F.col("batch_id") == b).repartition(2).write.parquet(f"{folder}/feed/batch={b}.parquet")
     return chosen
 
 
@@ -59,23 +59,25 @@ def test_stream_equals_batches_in_order_and_survives_restart(spark, small_dir):
     batch_ids = _feed(spark, small_dir, folder)
     mirror = spark.read.schema(MIRROR_SCHEMA).parquet(table_path(small_dir, "account_mirror"))
     store = MirrorStore(spark, f"{folder}/store")
-    q = sync_stream(spark, f"{folder}/feed", store, f"{folder}/ckpt", mirror, max_files_per_trigger=2)
-    q.awaitTermination()
+    # One file per trigger, so every batch is spread over two micro-batches.
+    sync_stream(spark, f"{folder}/feed", store, f"{folder}/ckpt", max_files_per_trigger=1).awaitTermination()
+    assert apply_staged(store, mirror, up_to=batch_ids[1]) == batch_ids[:2]
+    assert apply_staged(store) == batch_ids[2:]
     got = rows_of(store.read().select(*MIRROR_COLUMNS).collect())
-    assert len(store.versions()) == len(batch_ids)
     assert same_bag(got, _sequential_sql(small_dir, folder, batch_ids))
 
     # A restart on the same checkpoint finds nothing new and writes nothing.
-    q = sync_stream(spark, f"{folder}/feed", store, f"{folder}/ckpt", mirror)
-    q.awaitTermination()
+    sync_stream(spark, f"{folder}/feed", store, f"{folder}/ckpt").awaitTermination()
+    assert apply_staged(store) == []
     assert len(store.versions()) == len(batch_ids)
 
-    # A replayed micro-batch (same rows, same epoch) is recognised and skipped.
-    write = make_batch_writer(store, mirror)
-    before = store.latest()
-    write(spark.read.schema(read_entries(spark, f"{folder}/feed").schema).parquet(f"{folder}/feed"), 0)
-    assert store.latest() == before
-    assert same_bag(rows_of(store.read().select(*MIRROR_COLUMNS).collect()), got)
+    # A replayed micro-batch changes nothing; rows of an applied batch that come later are set aside.
+    write = make_batch_writer(store)
+    feed = spark.read.schema(read_entries(spark, f"{folder}/feed").schema).parquet(f"{folder}/feed")
+    write(feed, 0)
+    write(feed.limit(5), 999)
+    assert apply_staged(store) == []
+    assert spark.read.parquet(f"{store.root}/late/epoch=000000000999").count() == 5
 
 
 def test_change_counts_do_not_depend_on_trigger_size(spark, small_dir):
