@@ -49,8 +49,9 @@ def _mirror(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _feed_files(data_dir: str) -> str:
     """The export files of the feed as a glob, which a file stream source accepts
-    whether the table is one file or a folder of files."""
-    return table_path(data_dir, "directory_entries") + "*"
+    whether the table is one file or a folder of files. It matches that path alone."""
+    path = table_path(data_dir, "directory_entries")
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -9,6 +9,7 @@ import tempfile
 import duckdb
 from pyspark.sql import functions as F
 
+from rostersync import jobs
 from rostersync.operators.entries import fold_sql, mapped_entries_sql, valid_entries_sql
 from rostersync.operators.merge import resolve_managers_sql, tombstone_sql, upsert_sql
 from rostersync.schema import MIRROR_COLUMNS, MIRROR_SCHEMA
@@ -103,3 +104,11 @@ def test_change_counts_do_not_depend_on_trigger_size(spark, small_dir):
     replayed = spark.read.schema(read_entries(spark, f"{folder}/feed").schema).parquet(f"{folder}/feed")
     assert write_once(partial_counts(replayed), f"{run}/partials/epoch={0:012d}") is False
     assert sorted(tuple(r) for r in read_change_counts(spark, f"{run}/partials").collect()) == results[0]
+
+
+def test_stream_reads_only_its_own_table(spark, small_dir, tmp_path):
+    entries = spark.read.parquet(table_path(small_dir, "directory_entries"))
+    for name in ("directory_entries.parquet", "directory_entries.parquet_old"):
+        entries.write.parquet(f"{tmp_path}/{name}")
+    for folder in (small_dir, str(tmp_path)):
+        assert jobs.daily_change_counts(spark, folder).agg(F.sum("rows")).first()[0] == entries.count()
