@@ -115,6 +115,28 @@ def test_near_duplicates(docs, corpus):
     assert near_dedup.distinct_documents(docs, 85, 3).columns == docs.columns
 
 
+def test_near_copies_about_the_limit(spark):
+    """Many copies of one text with a few words changed or left out, so that about half miss the limit."""
+    rng = random.Random(8)
+    text, rows = _prose(rng, 120), []
+    for i in range(240):
+        copy = list(text)
+        for at in sorted(rng.sample(range(120), rng.randint(1, 7)), reverse=True):
+            copy[at : at + 1] = rng.choice([[], [f"new{rng.randint(1, 400)}"]])
+        rows.append((i, copy))
+    sets = [{tuple(copy[j : j + 3]) for j in range(len(copy) - 2)} for _, copy in rows]
+    root = list(range(240))
+    for i in range(240):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]) and root[i] != root[j]:
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    assert 20 < len(set(root)) < 220
+    docs = spark.createDataFrame([(i, " ".join(copy)) for i, copy in rows], "doc_id long, text string")
+    found = near_dedup.near_duplicates(docs, percent=85, shingle_words=3).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(root))
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99)], "a long, b long")
     assert dict(near_dedup.components(links).collect()) == {**{i: 0 for i in range(1, 41)}, 100: 99}
