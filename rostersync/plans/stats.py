@@ -9,11 +9,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rostersync.operators.tracker import daily_stats, tracker_metrics
-from rostersync.schema import STATS_METRICS, STATS_SCHEMA, conform
+from rostersync.operators.tracker import METRIC_SPECS, daily_stats, tracker_metrics
+from rostersync.schema import STATS_METRICS, conform
 
-# The stored layout: the stats row plus the run that wrote it.
-STORED_STATS_SCHEMA = T.StructType(STATS_SCHEMA.fields + [T.StructField("run_id", T.StringType())])
+ALL_METRICS = sorted(name for name, _, _ in METRIC_SPECS)
+
+# The stored layout: one column per known metric, and the run that wrote the row.
+STORED_STATS_SCHEMA = T.StructType(
+    [T.StructField("date", T.DateType(), False)]
+    + [T.StructField(name, T.LongType()) for name in ALL_METRICS]
+    + [T.StructField("run_id", T.StringType())]
+)
 
 
 def _run_id() -> str:
@@ -28,7 +34,7 @@ def read_daily_stats(spark: SparkSession, target: str) -> DataFrame:
     return (
         stored.withColumn("_rn", F.row_number().over(newest))
         .where(F.col("_rn") == 1)
-        .select(*STATS_SCHEMA.names)
+        .select("date", *ALL_METRICS)
     )
 
 
@@ -44,13 +50,16 @@ def write_daily_stats(
     The table is partitioned by ``date``. Each run appends its row, tagged with a
     sortable run id, to the partition of ``as_of`` only; readers take the newest
     run per date, so a rerun replaces that date's row and every other day stays,
-    while no earlier file is ever deleted. A metric that cannot be computed from
-    ``tables`` is NULL. Returns the stored row of ``as_of``.
+    while no earlier file is ever deleted. ``metrics`` may name any known metric; one that is
+    not named, or cannot be computed from ``tables``, is NULL. Returns the stored row of
+    ``as_of`` with the named metrics.
     """
     names = metrics or STATS_METRICS
-    row = conform(daily_stats(tracker_metrics(tables), as_of, names), STATS_SCHEMA).withColumn(
+    if unknown := set(names) - set(ALL_METRICS):
+        raise ValueError(f"unknown metrics: {sorted(unknown)}")
+    row = conform(daily_stats(tracker_metrics(tables), as_of, names), STORED_STATS_SCHEMA).withColumn(
         "run_id", F.lit(_run_id())
     )
     row.coalesce(1).write.mode("append").partitionBy("date").parquet(target)
     day = F.to_date(F.lit(str(as_of)))
-    return read_daily_stats(spark, target).where(F.col("date") == day)
+    return read_daily_stats(spark, target).where(F.col("date") == day).select("date", *names)

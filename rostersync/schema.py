@@ -134,7 +134,7 @@ MAPPED_COLUMNS = [
     c for c in MIRROR_COLUMNS if c in set(ATTRIBUTE_COLUMNS.values()) | set(TIME_COLUMNS.values())
 ] + ["useraccountcontrol"]
 
-# Tracker metric columns of the daily stats table, alphabetical like the metric list.
+# Tracker metrics that the daily stats job stores unless told otherwise, alphabetical.
 STATS_METRICS = [
     "attachments",
     "attachments_gb",
@@ -145,10 +145,6 @@ STATS_METRICS = [
     "users",
     "users_active",
 ]
-STATS_SCHEMA = T.StructType(
-    [T.StructField("date", T.DateType(), False)]
-    + [T.StructField(m, T.LongType()) for m in STATS_METRICS]
-)
 
 
 def conform(df: DataFrame, schema: T.StructType, defaults: dict | None = None) -> DataFrame:

@@ -109,3 +109,11 @@ def test_flagged_summary_equals_version_comparison(spark, small_dir):
     flagged = result.summary.select("inserted", "updated", "deleted", "rejected").first()
     compared = sync_summary(base, result.mirror, result.rejects).first()
     assert tuple(flagged) == tuple(compared)
+
+
+def test_any_metric_can_be_stored(spark, tmp_path):
+    workflows = spark.createDataFrame([("open",), ("open",), ("review",)], "name string")
+    stored = write_daily_stats(spark, {"os_wfentry": workflows}, str(tmp_path / "stats"), "2026-12-31", ["workflows"])
+    assert [r.workflows for r in stored.collect()] == [2]
+    with pytest.raises(ValueError, match="unknown metrics"):
+        write_daily_stats(spark, {"os_wfentry": workflows}, str(tmp_path / "stats"), "2026-12-31", ["workflow"])
