@@ -524,6 +524,5 @@ def avatar_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leaver_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live accounts scored by a model of past removals, as of the last sync."""
-    mirror = _mirror(spark, data_dir)
-    return risk.leaver_risk(mirror, _entries(spark, data_dir), report_date(mirror))
+    """Live accounts scored by a model of past removals, by what was known before the newest full export."""
+    return risk.leaver_risk(_mirror(spark, data_dir), _entries(spark, data_dir))

@@ -1,117 +1,79 @@
 """Leaver risk: learn from past removals which live accounts are likely to leave.
 
-Stored accounts are labelled by whether they were removed (tombstoned). Each
-account is described by its tenure, how often it was re-fetched, its enabled
-flag and mask bits, whether it has a manager, how much the change feed touched
-it (entries, disabling entries, distinct change days) and its department and
-region. A logistic regression from Spark ML is fitted on all labelled rows (the
-fit is a distributed tree aggregation over partitions) and scores every live
-account with the probability of removal.
+An account that left is missing from the next full export. The model is fitted on the full
+export before the newest: which accounts of the mirror were missing from it, and what the
+mirror and the deltas delivered before it said about them. It then scores the live accounts
+by what was known just before the newest full export, which itself is never read; so that
+export, or the next one, can tell how good the scores are.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostersync.functions import account_key, as_date, directory_date, is_enabled, parse_mask
+from rostersync.functions import account_key, is_enabled, parse_mask
 from rostersync.operators.entries import delta_entries, valid_entries
+from rostersync.operators.merge import live_accounts
 
-NUMERIC_FEATURES = [
-    "tenure_years",
-    "counter",
-    "enabled",
-    "mask_disabled",
-    "mask_no_expiry",
-    "has_manager",
-    "feed_entries",
-    "feed_disabling",
-    "feed_days",
-]
-CATEGORICAL_FEATURES = ["department_cat", "region_cat"]
-
-
-def _category(name: str):
-    """A category label for encoding: NULL and the empty string become ``(none)``."""
-    c = F.col(name)
-    return F.when(c.isNull() | (c == ""), F.lit("(none)")).otherwise(c)
+FEATURES = ["touched", "newly_disabled", "disabled_before", "has_manager"]
 
 
-def account_features(mirror: DataFrame, entries: DataFrame, as_of: dt.date | str) -> DataFrame:
-    """One row per stored account: label (removed or not) and model features."""
-    feed = (
+def account_features(mirror: DataFrame, entries: DataFrame, before_batch: int) -> DataFrame:
+    """One row per live account of the mirror, described by the mirror and by the deltas
+    with a smaller batch id than ``before_batch``."""
+    disabled = ~is_enabled(parse_mask("userAccountControl"))
+    latest = (
         valid_entries(delta_entries(entries))
-        .select(
-            account_key().alias("username"),
-            (~is_enabled(parse_mask("userAccountControl"))).alias("_disabling"),
-            directory_date("whenChanged").alias("_day"),
-        )
-        .groupBy("username")
-        .agg(
-            F.count(F.lit(1)).alias("feed_entries"),
-            F.count_if("_disabling").alias("feed_disabling"),
-            F.approx_count_distinct("_day").alias("feed_days"),
-        )
+        .where(F.col("batch_id") < before_batch)
+        .groupBy(account_key().alias("username"))
+        .agg(F.max(F.struct("batch_id", "whenChanged", disabled.alias("disabled"))).alias("latest"))
     )
-    uac = F.coalesce(F.col("useraccountcontrol"), F.lit(0))
-    return mirror.join(feed, "username", "left").select(
+    before = ~F.coalesce(F.col("is_active"), F.lit(True))
+    now = F.coalesce(F.col("latest.disabled"), before)
+    return live_accounts(mirror).join(latest, "username", "left").select(
         "username",
-        F.col("is_deleted").cast("double").alias("label"),
-        (F.coalesce(F.datediff(as_date(as_of), F.col("created")), F.lit(0)) / 365.25).alias("tenure_years"),
-        F.log1p(F.coalesce(F.col("counter"), F.lit(0))).alias("counter"),
-        F.coalesce(F.col("is_active"), F.lit(True)).cast("double").alias("enabled"),
-        (uac.bitwiseAND(2) != 0).cast("double").alias("mask_disabled"),
-        (uac.bitwiseAND(65536) != 0).cast("double").alias("mask_no_expiry"),
-        F.col("manager").isNotNull().cast("double").alias("has_manager"),
-        F.log1p(F.coalesce(F.col("feed_entries"), F.lit(0))).alias("feed_entries"),
-        F.coalesce(F.col("feed_disabling"), F.lit(0)).cast("double").alias("feed_disabling"),
-        F.coalesce(F.col("feed_days"), F.lit(0)).cast("double").alias("feed_days"),
         "department",
-        _category("department").alias("department_cat"),
-        _category("region").alias("region_cat"),
-        F.col("is_deleted"),
+        F.col("latest").isNotNull().cast("double").alias("touched"),
+        (now & ~before).cast("double").alias("newly_disabled"),
+        before.cast("double").alias("disabled_before"),
+        F.col("manager").isNotNull().cast("double").alias("has_manager"),
     )
 
 
-def leaver_pipeline(reg_param: float = 0.01) -> Pipeline:
-    """Index and one-hot the categories, assemble features, fit a logistic regression."""
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL_FEATURES
-    ]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_idx" for c in CATEGORICAL_FEATURES],
-        outputCols=[f"{c}_vec" for c in CATEGORICAL_FEATURES],
-        handleInvalid="keep",
-    )
-    assembler = VectorAssembler(
-        inputCols=NUMERIC_FEATURES + [f"{c}_vec" for c in CATEGORICAL_FEATURES], outputCol="features"
-    )
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=50)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+def with_removals(features: DataFrame, entries: DataFrame, full_batch: int) -> DataFrame:
+    """``features`` with ``label``: 1 for accounts that are missing from that full export, else 0."""
+    listed = entries.where((F.col("batch_kind") == "full") & (F.col("batch_id") == full_batch))
+    listed = listed.select(account_key().alias("username")).distinct().withColumn("listed", F.lit(True))
+    return features.join(listed, "username", "left").withColumn("label", F.col("listed").isNull().cast("double")).drop("listed")
+
+
+def fit_leaver_model(labelled: DataFrame, reg_param: float = 0.001) -> PipelineModel:
+    """A logistic regression of ``label`` on the account features."""
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    return Pipeline(stages=[assembler, LogisticRegression(regParam=reg_param, maxIter=50)]).fit(labelled)
 
 
-def fit_leaver_model(features: DataFrame, reg_param: float = 0.01) -> PipelineModel:
-    """Fit on every account whose removal state is known."""
-    return leaver_pipeline(reg_param).fit(features.where(F.col("label").isNotNull()))
+def full_batches(entries: DataFrame) -> tuple[int, int]:
+    """The last full export but one, and the last."""
+    batches = entries.where(F.col("batch_kind") == "full").select("batch_id").distinct()
+    newest = [r.batch_id for r in batches.where("batch_id IS NOT NULL").orderBy(F.desc("batch_id")).limit(2).collect()]
+    if len(newest) < 2:
+        raise ValueError("the leaver model needs two full exports: one to learn from, one to score before")
+    return newest[1], newest[0]
 
 
-def score_live_accounts(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """Probability of removal for each live account, highest first."""
-    live = features.where(F.col("is_deleted") == F.lit(False))
+def leaver_risk(mirror: DataFrame, entries: DataFrame) -> DataFrame:
+    """Live accounts (``username``, ``department``) with their ``risk`` of being missing from the
+    newest full export, highest first."""
+    past, newest = full_batches(entries)
+    model = fit_leaver_model(with_removals(account_features(mirror, entries, past), entries, past))
     return (
-        model.transform(live)
+        model.transform(account_features(mirror, entries, newest))
         .select("username", "department", vector_to_array("probability")[1].alias("risk"))
         .orderBy(F.desc("risk"), F.asc("username"))
     )
-
-
-def leaver_risk(mirror: DataFrame, entries: DataFrame, as_of: dt.date | str) -> DataFrame:
-    """Fit on past removals and score every live account: (username, department, risk)."""
-    features = account_features(mirror, entries, as_of).persist()
-    return score_live_accounts(fit_leaver_model(features), features)

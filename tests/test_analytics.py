@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import math
 import re
 
 from pyspark.sql import functions as F
 
 from rostersync import jobs
 from rostersync.operators import avatars, feed, graph, reports, tracker
-from rostersync.operators.risk import account_features, fit_leaver_model
+from rostersync.operators.risk import full_batches, leaver_risk, with_removals
 from tests.test_merge import entry, mirror_rows
 
 
@@ -153,16 +152,19 @@ def test_avatars_against_brute_force(spark):
     }
 
 
-def test_leaver_model_beats_chance_on_held_out_accounts(spark, data_dir):
+def test_leaver_model_foretells_the_newest_export(spark, data_dir):
+    """Accounts missing from the newest full export rank above the others, though the model never reads it."""
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-    mirror = jobs._mirror(spark, data_dir)
-    features = account_features(mirror, jobs._entries(spark, data_dir), jobs.report_date(mirror))
-    labelled = features.where(F.col("label").isNotNull())
-    train, test = labelled.randomSplit([0.7, 0.3], seed=7)
-    model = fit_leaver_model(train)
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(model.transform(test))
-    assert auc > 0.6 and not math.isnan(auc)
+    entries = jobs._entries(spark, data_dir)
+    _, newest = full_batches(entries)
+    unseen = entries.where(F.col("batch_id") < newest)
+    marker = entries.where(F.col("batch_id") == newest).limit(1)
+    scored = leaver_risk(jobs._mirror(spark, data_dir), unseen.unionByName(marker))
+    outcome = with_removals(scored, entries, newest)
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="risk").evaluate(outcome)
+    print("AUC", auc)
+    assert auc > 0.7
 
 
 def _plan(df) -> str:
