@@ -77,12 +77,12 @@ def _fold(entries: DataFrame) -> DataFrame:
     return fold_accounts(map_entries(entries, keep=["whenChanged"]))
 
 
-def _merge(before: DataFrame, entries: DataFrame) -> DataFrame:
+def _merge(before: DataFrame, entries: DataFrame, revive: bool = False) -> DataFrame:
     """Fold ``entries`` and merge them, flagging changed rows; a fold of at most
     ``MERGE_BROADCAST_MAX_ROWS`` accounts (checked with a bounded count) is broadcast
     instead of shuffling the mirror."""
     folded = _fold(entries).persist()
-    return upsert(before, folded, small=fits(folded, MERGE_BROADCAST_MAX_ROWS), flag=True)
+    return upsert(before, folded, small=fits(folded, MERGE_BROADCAST_MAX_ROWS), flag=True, revive=revive)
 
 
 def _listing(entries: DataFrame, bounds: FeedBounds) -> DataFrame:
@@ -131,6 +131,7 @@ def incremental_sync(
     mirror: DataFrame | None = None,
     as_of: dt.date | None = None,
     max_deleted_fraction: float | None = None,
+    revive: bool = False,
 ) -> SyncResult:
     """The regular run: merge delta entries changed since the newest stored day,
     tombstone accounts missing from the newest full listing, resolve managers and
@@ -143,7 +144,8 @@ def incremental_sync(
     run. ``mirror`` defaults to the store's newest version. ``as_of`` (the
     tombstone date) defaults to the day of the newest export batch. Rejected
     delta entries are quarantined with their reason, and one summary row is
-    appended.
+    appended. With ``revive``, tombstoned accounts that have entries again and are
+    in the listing become live; by default they stay tombstoned.
     """
     before = mirror if mirror is not None else store.read()
     bounds = feed_bounds(entries)
@@ -151,7 +153,7 @@ def incremental_sync(
     listing = _listing(entries, bounds)
     watermark = mirror_watermark(before)
     delta = changed_since(valid_entries(entries), watermark)
-    merged = _merge(before, delta)
+    merged = _merge(before, delta, revive)
     tomb = tombstone(merged, listing, as_of, max_deleted_fraction, check_empty=False, flag=True)
     rejects = rejected_entries(delta_entries(entries))
     return _finish(spark, store, before, tomb, rejects, "incremental", as_of)
@@ -164,15 +166,17 @@ def full_sync(
     mirror: DataFrame | None = None,
     as_of: dt.date | None = None,
     max_deleted_fraction: float | None = None,
+    revive: bool = False,
 ) -> SyncResult:
     """The full run: merge every valid entry of the newest full export whatever its
-    date, tombstone against that export's listing, resolve managers, write."""
+    date, tombstone against that export's listing, resolve managers, write. ``revive``
+    is as for ``incremental_sync``."""
     before = mirror if mirror is not None else store.read()
     bounds = feed_bounds(entries)
     as_of = as_of or bounds.newest_day
     listing = _listing(entries, bounds)
     batch = entries.where(F.col("batch_id") == F.lit(bounds.newest_full))
-    merged = _merge(before, valid_entries(batch))
+    merged = _merge(before, valid_entries(batch), revive)
     tomb = tombstone(merged, listing, as_of, max_deleted_fraction, check_empty=False, flag=True)
     return _finish(spark, store, before, tomb, rejected_entries(batch), "full", as_of)
 
