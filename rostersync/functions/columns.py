@@ -107,7 +107,8 @@ def office_prefix(s: Column | str) -> Column:
 def bytes_to_gib(total: Column | str) -> Column:
     """Whole gibibytes of a non-negative byte count, rounded half up; NULL stays NULL."""
     half = BYTES_PER_GIB // 2
-    return F.floor((_c(total) + F.lit(half)) / F.lit(BYTES_PER_GIB)).cast("bigint")
+    # A shift divides whole numbers exactly; "/" would go through a double.
+    return F.shiftright(_c(total).cast("bigint") + F.lit(half), BYTES_PER_GIB.bit_length() - 1)
 
 
 def issue_key(pkey: Column | str, issuenum: Column | str) -> Column:

@@ -56,6 +56,7 @@ def test_scalars(spark):
     assert one(spark, office_prefix("v"), "AB") == "AB"
     assert one(spark, bytes_to_gib("v"), 1_610_612_735, "v bigint") == 1
     assert one(spark, bytes_to_gib("v"), 1_610_612_736, "v bigint") == 2
+    assert one(spark, bytes_to_gib("v"), 2**60 + 2**29 - 1, "v bigint") == 2**30
     assert one(spark, bytes_to_gib("v"), None, "v bigint") is None
     assert one(spark, issue_key(F.col("v"), F.lit(7)), None) is None
     assert one(spark, issue_key(F.col("v"), F.lit(7)), "ABC") == "ABC-7"
