@@ -19,18 +19,22 @@ from pyspark.sql.functions import pandas_udf
 
 from rostersync.llm.text import documents
 
-#: From this many bytes on: the least and the greatest ratio of prose.
+#: From this many bytes on: the least ratio of prose, the least of text full of symbols, and the
+#: greatest of both. Prose in scripts of two or three bytes a letter has about half the ratio of
+#: English; the limits for prose leave room for it.
 BANDS = [
-    (0, 0.000, 9.99),
-    (250, 0.500, 0.82),
-    (500, 0.475, 0.76),
-    (1_000, 0.460, 0.70),
-    (2_000, 0.440, 0.66),
-    (4_000, 0.420, 0.62),
-    (8_000, 0.405, 0.60),
-    (16_000, 0.385, 0.60),
-    (64_000, 0.365, 0.60),
+    (0, 0.00, 0.000, 9.99),
+    (250, 0.35, 0.500, 0.82),
+    (500, 0.27, 0.475, 0.76),
+    (1_000, 0.22, 0.460, 0.70),
+    (2_000, 0.19, 0.440, 0.66),
+    (4_000, 0.17, 0.420, 0.62),
+    (8_000, 0.15, 0.405, 0.60),
+    (16_000, 0.14, 0.385, 0.60),
+    (64_000, 0.12, 0.365, 0.60),
 ]
+#: Symbols per word above which a text is full of them, as tables and debris are.
+MANY_SYMBOLS = 0.4
 CHUNK_BYTES = 4_096
 #: Share of a document's chunks outside their band from which on it is rejected.
 BAD_CHUNKS = 0.5
@@ -56,10 +60,10 @@ def _ratio(data: bytes) -> float:
     return len(_compressor().compress(data)) / len(data)
 
 
-def in_band(size: int, ratio: float) -> bool:
-    """Whether prose of ``size`` bytes may have this ratio."""
-    _, least, most = BANDS[bisect_right(BANDS, size, key=lambda band: band[0]) - 1]
-    return least <= ratio <= most
+def in_band(size: int, ratio: float, symbols: bool = False) -> bool:
+    """Whether prose of ``size`` bytes, or text full of ``symbols``, may have this ratio."""
+    _, prose, symbolic, most = BANDS[bisect_right(BANDS, size, key=lambda band: band[0]) - 1]
+    return (symbolic if symbols else prose) <= ratio <= most
 
 
 def repeated_words(words: list[bytes], window: int = 3) -> int:
@@ -88,14 +92,16 @@ def assess(text: str | None) -> tuple:
     lines = [line for line in text.split("\n") if line.strip(_BLANK)]
     repeated = repeated_words(words)
     base_failed = len(words) < MIN_WORDS or repeated > MAX_REPEATED * len(words)
+    n_symbols = sum(map(text.count, _SYMBOLS))
+    symbols = n_symbols > MANY_SYMBOLS * len(words)
     ratio = _ratio(data) if data else None
     chunks = [data[i : i + CHUNK_BYTES] for i in range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-    bad = sum(not in_band(CHUNK_BYTES, _ratio(chunk)) for chunk in chunks)
-    in_bands = bool(data) and in_band(len(data), ratio) and (not chunks or bad < BAD_CHUNKS * len(chunks))
+    bad = sum(not in_band(CHUNK_BYTES, _ratio(chunk), symbols) for chunk in chunks)
+    in_bands = bool(data) and in_band(len(data), ratio, symbols) and (not chunks or bad < BAD_CHUNKS * len(chunks))
     return (
         len(words),
         len(text) - sum(map(text.count, _BLANK)),
-        sum(map(text.count, _SYMBOLS)),
+        n_symbols,
         len(lines) - len(set(lines)),
         repeated,
         ratio,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import random
 from collections import Counter
+from pydoc_data.topics import topics
 
 import numpy as np
 import pytest
@@ -165,6 +166,14 @@ def test_quality():
     assert quality.assess("a b c\nx\na b c\n\n\n")[:5] == (7, 7, 0, 1, 6)
 
 
+def test_quality_keeps_real_prose():
+    """The language reference that comes with Python: English of 300 to 100,000 bytes, and the same in a wider script."""
+    wider = str.maketrans({chr(97 + i): chr(0x915 + i) for i in range(26)})
+    for text in [*topics.values(), *(t.lower().translate(wider) for t in topics.values())]:
+        _, _, n_symbols, *_, base_failed, kept = report = quality.assess(text)
+        assert kept or base_failed or n_symbols > 0.4 * report[0]
+
+
 def test_licence_expressions():
     assert licenses.to_postfix("MIT OR (GPL-2.0 WITH x AND BSD)") == ["mit", "gpl-2.0", "x", "with", "bsd", "and", "or"]
     for wrong in ("", "MIT OR", "(MIT", "MIT)", "MIT BSD", "AND"):
