@@ -3,6 +3,9 @@
 The spread of a line is the number of distinct sites it occurs on. It is estimated for
 every line with a HyperLogLog sketch, which merges like a sum; only where the estimate
 lies close to the limit are the sites counted exactly.
+
+In a large corpus common words stand alone on a line on many sites ("And."). Short lines are
+therefore boilerplate only if they are far more frequent than their words explain.
 """
 
 from __future__ import annotations
@@ -20,14 +23,25 @@ MIN_SITES = 10
 SKETCH_LOG2_REGISTERS = 12
 MARGIN = 4 * 1.04 / math.sqrt(2**SKETCH_LOG2_REGISTERS)
 
+#: Lines of up to this many bytes may be common by chance.
+SHORT_BYTES = 32
+#: So many times its share in the whole corpus may a word have where a line is written, by language and subject.
+LOCAL_FACTOR = 10
+#: Added to the number of words seen, so that a word counts as rare until there is much text without it.
+UNSEEN_WORDS = 1_000
+
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
+def _bare(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\r"))
+
+
 def _line_hash(line: Column) -> Column:
     """The hash that stands for a line; NULL for a blank one. White space around it doesn't count."""
-    bare = F.btrim(line, F.lit(" \t\r"))
+    bare = _bare(line)
     return F.when(bare != "", F.xxhash64(bare))
 
 
@@ -37,9 +51,47 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "source", F.explode_outer(hashes).alias("line")).where(F.col("line").isNotNull())
 
 
+def _words(text: Column) -> Column:
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: word != "")
+
+
+def chance_lines(docs: DataFrame, min_docs: int) -> DataFrame:
+    """Short lines of at least ``min_docs`` documents that are common by chance: ``line`` (hash).
+
+    As many lines of a length are expected to read like this one as its words are frequent in
+    running text, of which every document gives the start of its middle long line.
+    """
+    lines = _lines(F.col("text"))
+    short = F.array_distinct(F.transform(F.filter(lines, lambda x: F.octet_length(x) <= SHORT_BYTES), _bare))
+    long = F.filter(lines, lambda x: F.octet_length(x) > SHORT_BYTES)
+    running = _words(F.substring(F.get(long, F.floor(F.size(long) / 2).cast("int")), 1, 200))
+    marked = lambda texts, is_line: F.transform(
+        F.coalesce(texts, F.array().cast("array<string>")), lambda x: F.struct(F.lit(is_line).alias("is_line"), x.alias("value"))
+    )
+    seen = docs.select(F.explode(F.concat(marked(short, True), marked(running, False))).alias("seen"))
+    counts = seen.groupBy("seen.is_line", "seen.value").agg(F.count("*").alias("n")).checkpoint()
+    found = counts.where("is_line and value != ''").select("value", "n", _words(F.col("value")).alias("words"))
+    lengths = found.groupBy(F.size("words").alias("length")).agg(F.sum("n").alias("n_lines"))
+    frequent = counts.where("not is_line").select(F.col("value").alias("word"), F.col("n").alias("n_seen"))
+    total = (frequent.agg(F.sum("n_seen")).first()[0] or 0) + UNSEEN_WORDS
+    share = LOCAL_FACTOR * (F.coalesce("n_seen", F.lit(0)) + 1) / total
+    return (
+        found.where(F.col("n") >= min_docs)
+        .withColumn("length", F.size("words"))
+        .join(lengths, "length")
+        .select("value", "n", "n_lines", F.explode("words").alias("word"))
+        .join(frequent, "word", "left")
+        .groupBy("value", "n", "n_lines")
+        .agg(F.exp(F.sum(F.log(F.least(share, F.lit(1.0))))).alias("chance"))
+        .where(F.col("n") <= F.col("n_lines") * F.col("chance"))
+        .select(_line_hash(F.col("value")).alias("line"))
+    )
+
+
 def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """Lines on at least ``min_sites`` distinct sites: ``line`` (hash) and ``first_doc``,
-    the smallest id of a document that holds it. A NULL site counts for nothing."""
+    the smallest id of a document that holds it. A NULL site counts for nothing, and short
+    lines that are common by chance are left out."""
     shared_work_dir(docs.sparkSession)
     seen = _occurrences(docs)
     spread = F.hll_sketch_estimate(F.hll_sketch_agg("source", F.lit(SKETCH_LOG2_REGISTERS)))
@@ -58,7 +110,8 @@ def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
         .where(F.col("exact_sites") >= min_sites)
     )
     confirmed = likely.where(unsure).join(exact, "line", "left_semi")
-    return likely.where(~unsure).unionByName(confirmed).select("line", "first_doc")
+    spread_out = likely.where(~unsure).unionByName(confirmed).select("line", "first_doc")
+    return spread_out.join(chance_lines(docs, min_sites), "line", "left_anti")
 
 
 def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
@@ -92,6 +145,6 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
 
 
 def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that ten sites or more share."""
+    """Every document without the boilerplate lines that ten sites or more share."""
     docs = documents(spark, data_dir).select("doc_id", "source", "text")
     return remove_boilerplate(docs).select("doc_id", "source", "n_lines", "n_removed", "text")

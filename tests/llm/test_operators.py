@@ -155,6 +155,22 @@ def test_boilerplate_lines(spark):
     assert (texts[50], texts[51], texts[52]) == ((None, 0), ("", 0), ("", 1))
 
 
+def test_common_words_alone_on_a_line_are_no_boilerplate(spark):
+    """Invented prose in which any word may stand alone, with real boilerplate as short as that."""
+    rng = random.Random(3)
+    vocabulary = ["and", "the", "with", *{"".join(rng.choices("abcdeiou", k=6)) for _ in range(400)}]
+    weights = [60, 60, 60, *[1] * (len(vocabulary) - 3)]
+    rows = []
+    for i in range(400):
+        prose = " ".join(rng.choices(vocabulary, weights, k=60))
+        alone = rng.choices(vocabulary, weights)[0].capitalize()
+        rows.append((i, f"{prose}\n{alone}." + "\nRead more\nShare" * (i % 8 == 0), f"site{i % 25}"))
+    got = line_dedup.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    texts = {r.doc_id: r.text for r in got.collect()}
+    assert sum("And." in text for _, text, _ in rows) > 20
+    assert texts == {i: text if i % 8 or i == 0 else text.removesuffix("\nRead more\nShare") for i, text, _ in rows}
+
+
 def test_quality():
     rng = random.Random(1)
     prose = " ".join("".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 8))) for _ in range(900))
