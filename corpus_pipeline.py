@@ -25,8 +25,12 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the lines that many sites share; ``n_chars`` follows the text."""
-    cleaned = remove_boilerplate(docs)
+    """Documents without the lines that many sites share; ``n_chars`` follows the text.
+
+    A document that consists mostly of such lines is a copy rather than a page with
+    boilerplate. It stays whole, so that near dedup can recognise it.
+    """
+    cleaned = remove_boilerplate(docs, most=0.5)
     if "n_chars" in docs.columns:
         n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
         cleaned = cleaned.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType))

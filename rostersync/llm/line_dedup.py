@@ -114,13 +114,14 @@ def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     return spread_out.join(chance_lines(docs, min_sites), "line", "left_anti")
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, most: float = 1.0) -> DataFrame:
     """``docs`` with boilerplate lines cut from ``text``, and two more columns.
 
     ``docs`` has ``doc_id``, ``source`` (the site) and ``text``. A boilerplate line stays
     in the document with the smallest id that holds it and goes from all others, so no
     content is lost. Blank lines always stay. Added are ``n_lines`` and ``n_removed``. A
-    text without such lines, a NULL one included, stays exactly as it is; no row is dropped.
+    text without such lines, a NULL one included, stays exactly as it is, and so does one that
+    would lose more than the share ``most`` of its characters; no row is dropped.
     """
     key = F.xxhash64("doc_id", "text")
     common = boilerplate_lines(docs, min_sites).checkpoint()
@@ -131,8 +132,12 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
         .groupBy("key")
         .agg(F.collect_set("pos").alias("removed"))
     )
-    joined = docs.join(removed, key == removed.key, "left")
     all_lines = _lines(docs.text)
+    match = key == removed.key
+    if most < 1:
+        lengths = F.transform(removed.removed, lambda i: F.length(F.get(all_lines, i)))
+        match &= F.aggregate(lengths, F.lit(0), lambda a, b: a + b) <= most * F.length(docs.text)
+    joined = docs.join(removed, match, "left")
     kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), removed.removed)
     text = F.when(removed.key.isNull(), docs.text).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get(all_lines, i)), "\n")

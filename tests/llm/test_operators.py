@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rostersync.llm import (
     decontamination,
     licenses,
@@ -155,6 +156,18 @@ def test_boilerplate_lines(spark):
     assert (texts[50], texts[51], texts[52]) == ((None, 0), ("", 0), ("", 1))
 
 
+def test_copies_on_many_sites_leave_one_document(spark):
+    """Exact and near copies of an invented text on fifteen sites."""
+    rng = random.Random(4)
+    lines = [" ".join(_prose(rng, 12)) for _ in range(20)]
+    rows = [(i, "\n".join([*lines[:-1], lines[-1] + f" {i}" * (i % 2)]), f"site{i}") for i in range(15)]
+    rows += [(20 + i, " ".join(_prose(rng, 80)) + "\n" + lines[0], f"site{i}") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    cleaned = corpus_pipeline.line_dedup(spark, docs, "").checkpoint()
+    left = {r.doc_id: r.text for r in corpus_pipeline.near_dedup(spark, cleaned, "").collect()}
+    assert left == {0: rows[0][1], **{i: text.split("\n")[0] for i, text, _ in rows[15:]}}
+
+
 def test_common_words_alone_on_a_line_are_no_boilerplate(spark):
     """Invented prose in which any word may stand alone, with real boilerplate as short as that."""
     rng = random.Random(3)
