@@ -17,6 +17,8 @@ from rostersync.llm.tokens import VOCABULARY, encoding
 from rostersync.sources.store import new_job_dir, read_once, write_once
 
 GROUP = ["source", "lang", "tokenizer"]
+#: Documents of so many tokens are long.
+LONG_TOKENS = 1_000
 _TOTALS = "source string, lang string, tokenizer string, n_docs long, n_tokens long"
 
 
@@ -68,19 +70,21 @@ class TokenTotals:
 
 
 def corpus_token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token totals of the corpus: all documents come in, then exact copies are taken out.
+    """Token totals over every document of the corpus.
 
-    Of equal texts the document with the smallest id stays.
+    The documents arrive before their language is known and are then revised. Long ones are
+    withdrawn and come back. The totals are those of the table as it stands.
     """
     totals = TokenTotals(spark, new_job_dir(spark, "token-totals"))
     counted = (
         documents(spark, data_dir)
-        .select("doc_id", "source", "lang", F.xxhash64("text").alias("key"), token_count(F.col("text")).alias("n_tokens"))
-        .withColumn("tokenizer", F.lit(VOCABULARY))
+        .select("source", "lang", F.lit(VOCABULARY).alias("tokenizer"), token_count(F.col("text")).alias("n_tokens"))
         .checkpoint()
     )
-    totals.commit("arrivals", changes(after=counted))
-    first = F.min(F.struct("doc_id", *GROUP, "n_tokens")).alias("first")
-    distinct = counted.groupBy("key", "n_tokens").agg(first).select("first.*")
-    totals.commit("exact-copies", changes(after=distinct, before=counted))
+    arrived = counted.withColumn("lang", F.lit(None).cast("string"))
+    long = counted.where(F.col("n_tokens") >= LONG_TOKENS)
+    totals.commit("arrivals", changes(after=arrived))
+    totals.commit("languages", changes(after=counted, before=arrived))
+    totals.commit("withdrawals", changes(before=long))
+    totals.commit("returns", changes(after=long))
     return totals.read()

@@ -271,6 +271,16 @@ def test_token_totals(spark, tmp_path):
     assert [tuple(r) for r in totals.read().collect()] == [("a", "en", "v1", 2, 14)]
 
 
+def test_corpus_totals_count_every_document(spark, docs, corpus, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    coder, want = encoding(), {}
+    for _, text, source, lang, *_ in corpus:
+        n_docs, n_tokens = want.get((source, lang), (0, 0))
+        want[source, lang] = (n_docs + 1, n_tokens + len(token_ids(text, coder)))
+    got = token_counts.corpus_token_totals(spark, str(tmp_path)).collect()
+    assert {(r.source, r.lang): (r.n_docs, r.n_tokens) for r in got} == want and len(got) == len(want)
+
+
 def test_empty_tables(spark, docs):
     empty = docs.limit(0)
     benchmark = spark.createDataFrame([(1, "some words")], "item_id long, text string")
