@@ -69,7 +69,8 @@ EXCEPTION = 0.5
 
 _NO_WORD = bytes(range(0x30)) + bytes(range(0x3A, 0x41)) + bytes(range(0x5B, 0x61)) + bytes(range(0x7B, 0x80))
 _TO_WORDS = bytes.maketrans(_NO_WORD, b" " * len(_NO_WORD))
-_EXPRESSION = re.compile(r"spdx-license-identifier:[ \t]*([^\n]*)", re.IGNORECASE)
+_TAG_END = re.compile(r"spdx-license-identifier:", re.IGNORECASE)
+_PART = re.compile(r"[ \t]*([()]|[A-Za-z0-9](?:[A-Za-z0-9.+:-]*[A-Za-z0-9+])?)")
 _TOKEN = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
 _BINDING = {"or": 1, "and": 2, "with": 3}
 _REPORT = (
@@ -108,6 +109,36 @@ def to_postfix(expression: str) -> list[str]:
     return output + waiting[::-1]
 
 
+def expression_at(text: str, start: int) -> str:
+    """The longest well-formed licence expression at ``start``; empty if there is none.
+
+    It ends before the first token that can't continue it, such as the end of a comment or
+    prose. After an operator in lower case, a plain word that is no known licence is prose.
+    """
+    at = end = start
+    depth, operand_next, operator = 0, True, ""
+    while part := _PART.match(text, at):
+        token, at = part[1], part.end()
+        word = token.lower()
+        if operand_next != (token == "(" or word not in _BINDING and token != ")"):
+            break
+        if token == "(":
+            depth += 1
+        elif token == ")":
+            depth -= 1
+        elif word in _BINDING:
+            operand_next, operator = True, token
+        elif operator.islower() and word.isalpha() and not word.startswith(tuple(RESTRICTION)):
+            break
+        else:
+            operand_next = False
+        if depth < 0:
+            break
+        if not depth and not operand_next:
+            end = at
+    return text[start:end]
+
+
 def licence_restriction(licence: str) -> float:
     known = [start for start in RESTRICTION if licence.startswith(start)]
     return RESTRICTION[max(known, key=len)] if known else UNKNOWN_RESTRICTION
@@ -158,9 +189,9 @@ def scan(text: str | None) -> tuple:
         else:
             tagged = True
     if tagged:
-        for expression in _EXPRESSION.findall(text):
+        for tag in _TAG_END.finditer(text):
             try:
-                parsed = to_postfix(expression)
+                parsed = to_postfix(expression_at(text, tag.end()))
             except ValueError:
                 labels.add("malformed")
             else:
@@ -190,7 +221,7 @@ def licence_terms(text: Column) -> Column:
     there are and where the first and the last of them start (NULL without any);
     ``notices``: their labels; ``labels``: those and the licences named; ``restriction``:
     how far the strictest of the terms limits reuse, from 0 (no terms, or none that limit it)
-    to 1. A tag with a malformed expression has the label ``malformed``. A NULL text is empty.
+    to 1. A tag without a well-formed expression has the label ``malformed``. A NULL text is empty.
     """
     return pandas_udf(_report, _REPORT)(text)
 

@@ -216,6 +216,24 @@ def test_licence_expressions():
     assert licenses.scan(None) == (0, 0, None, None, [], [], 0.0)
 
 
+@pytest.mark.parametrize(
+    ("after_tag", "labels", "limit"),
+    [
+        ("GPL-3.0 -->", ["gpl-3.0"], 0.7),
+        ("GPL-3.0-->", ["gpl-3.0"], 0.7),
+        ("MIT OR Apache-2.0 */ int main", ["apache-2.0", "mit"], 0.1),
+        ("MIT. This file and others", ["mit"], 0.1),
+        ("MIT and this file is free", ["mit"], 0.1),
+        ("(MIT AND MPL-2.0) or later text", ["mit", "mpl-2.0"], 0.4),
+        ("MIT OR (GPL-2.0", ["mit"], 0.1),
+        ('MIT", "x": "SPDX-License-Identifier: AGPL-3.0"', ["agpl-3.0", "mit"], 0.8),
+        ("--> (", ["malformed"], 0.0),
+    ],
+)
+def test_licence_tags_inside_other_text(after_tag, labels, limit):
+    assert licenses.scan(f"<!-- SPDX-License-Identifier: {after_tag}")[-2:] == (labels, limit)
+
+
 def test_shards(spark, docs, corpus):
     got = sharding.shard(docs, 4).collect()
     assert len(got) == len(corpus)
