@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from rostersync.llm.text import documents
-from rostersync.llm.tokens import VOCABULARY, encoding
+from rostersync.llm.tokens import VOCABULARY, encoding, token_ids
 from rostersync.sources.store import new_job_dir, read_once, write_once
 
 GROUP = ["source", "lang", "tokenizer"]
@@ -27,7 +27,7 @@ def token_count(text: Column, tokenizer_dir: str | None = None, vocabulary: str
 
     def count(texts: pd.Series) -> pd.Series:
         coder = encoding(tokenizer_dir, vocabulary)
-        return pd.Series([len(coder.encode(t or "", allowed_special="all")) for t in texts], dtype="int64")
+        return pd.Series([len(token_ids(t, coder)) for t in texts], dtype="int64")
 
     return pandas_udf(count, "long")(text)
 

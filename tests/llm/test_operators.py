@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import os
 import random
 from collections import Counter
 from pydoc_data.topics import topics
@@ -10,6 +11,7 @@ from pydoc_data.topics import topics
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from rostersync.llm import (
@@ -24,7 +26,7 @@ from rostersync.llm import (
     token_counts,
     warc,
 )
-from rostersync.llm.tokens import encoding, token_ids
+from rostersync.llm.tokens import VOCABULARY, encoding, token_ids
 
 SCHEMA = "doc_id long, text string, source string, lang string, words long, key string"
 
@@ -278,6 +280,13 @@ def test_packing_round_trip(docs, corpus):
     assert all(a <= 64 and b <= 3 and c <= 50 for a, b, c in sequences.values())
 
 
+def test_token_ids_of_very_long_blank_runs():
+    reference = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{VOCABULARY}.json")
+    for blank in (" " * 1_200_000, " \n\t\u3000" * 30_000, "\n" * 100_000, " " * 100_001):
+        for text in (blank, f"a{blank}b c", f"{blank}<|endoftext|>{blank}.", f"\x1c{blank}\x1c", f"a {blank}1{blank}"):
+            assert token_ids(text, encoding()).tolist() == reference.encode(text, add_special_tokens=False).ids
+
+
 def test_token_totals(spark, tmp_path):
     schema = "source string, lang string, tokenizer string, n_tokens long"
     state = lambda *rows: spark.createDataFrame([(*r[:2], "v1", r[2]) for r in rows], schema)
