@@ -1,10 +1,9 @@
 """Avatar detection over fetched avatar bodies.
 
 A body is the default placeholder when one of its 4,096-byte chunks has the
-same MD5 as a chunk of the placeholder image. The placeholder's chunk hashes
-are a short list (one image), collected once behind a size check and used as a
-literal array, so every body is tested where it is read, inside generated code:
-bodies are never shuffled, only their flags and hashes are.
+same MD5 as a chunk of the placeholder image. Bodies are hashed where they are
+read and their chunk hashes joined with those of the placeholder, which may have
+any size: bodies are never shuffled, only their hashes are.
 """
 
 from __future__ import annotations
@@ -18,9 +17,6 @@ from rostersync.functions import as_date, avatar_url
 from rostersync.schema import MIRROR_COLUMNS
 
 CHUNK_SIZE = 4096
-# Most placeholder chunks accepted (a 4 MiB image); the hashes become a literal
-# array in generated code, and a larger "placeholder" is not an avatar image.
-MAX_PLACEHOLDER_CHUNKS = 1024
 
 
 def chunk_hashes(content: Column | str, size: int = CHUNK_SIZE) -> Column:
@@ -39,18 +35,10 @@ def chunk_hashes(content: Column | str, size: int = CHUNK_SIZE) -> Column:
     ).otherwise(F.array().cast("array<string>"))
 
 
-def placeholder_chunk_hashes(payloads: DataFrame, placeholder_url: str, size: int = CHUNK_SIZE) -> list[str]:
-    """The distinct chunk hashes of the placeholder body stored at ``placeholder_url``."""
-    hashes = (
-        payloads.where(F.col("url") == F.lit(placeholder_url))
-        .select(F.explode(chunk_hashes("content", size)).alias("h"))
-        .distinct()
-        .limit(MAX_PLACEHOLDER_CHUNKS + 1)
-        .collect()
-    )
-    if len(hashes) > MAX_PLACEHOLDER_CHUNKS:
-        raise ValueError("placeholder body is too large to be an avatar image")
-    return sorted(r["h"] for r in hashes)
+def placeholder_chunk_hashes(payloads: DataFrame, placeholder_url: str, size: int = CHUNK_SIZE) -> DataFrame:
+    """The distinct chunk hashes of the placeholder body stored at ``placeholder_url``: (md5)."""
+    stored = payloads.where(F.col("url") == F.lit(placeholder_url))
+    return stored.select(F.explode(chunk_hashes("content", size)).alias("md5")).distinct()
 
 
 def chunk_matches(payloads: DataFrame, placeholder_url: str, size: int = CHUNK_SIZE) -> DataFrame:
@@ -61,16 +49,10 @@ def chunk_matches(payloads: DataFrame, placeholder_url: str, size: int = CHUNK_S
     the bodies themselves never travel.
     """
     known = placeholder_chunk_hashes(payloads, placeholder_url, size)
-    known_arr = F.array(*[F.lit(h) for h in known]) if known else F.array().cast("array<string>")
-    hashes = chunk_hashes("content", size)
-    matched = F.filter(
-        F.transform(hashes, lambda h, i: F.struct(i.alias("chunk_no"), h.alias("md5"))),
-        lambda s: F.array_contains(known_arr, s["md5"]),
-    )
     return (
         payloads.where((F.col("url") != F.lit(placeholder_url)) & (F.octet_length("content") > 0))
-        .select("url", F.sha2("content", 256).alias("_body"), F.explode(matched).alias("_m"))
-        .select("url", "_body", F.col("_m.chunk_no").cast("int").alias("chunk_no"), F.col("_m.md5").alias("md5"))
+        .select("url", F.sha2("content", 256).alias("_body"), F.posexplode(chunk_hashes("content", size)).alias("chunk_no", "md5"))
+        .join(known, "md5", "left_semi")
         .distinct()
         .select("url", "chunk_no", "md5")
     )
@@ -82,12 +64,14 @@ def avatar_flags(payloads: DataFrame, placeholder_url: str, size: int = CHUNK_SI
     ``_is_real`` is true for a non-NULL body none of whose chunks matches the
     placeholder (an empty body counts as real).
     """
-    known = placeholder_chunk_hashes(payloads, placeholder_url, size)
-    known_arr = F.array(*[F.lit(h) for h in known]) if known else F.array().cast("array<string>")
-    real = F.col("content").isNotNull() & ~F.exists(
-        chunk_hashes("content", size), lambda h: F.array_contains(known_arr, h)
+    known = placeholder_chunk_hashes(payloads, placeholder_url, size).withColumn("_known", F.lit(True))
+    hashes = F.array_distinct(chunk_hashes("content", size))
+    per_fetch = (
+        payloads.select("url", "fetched_at", F.sha2("content", 256).alias("_body"), F.explode_outer(hashes).alias("md5"))
+        .join(known, "md5", "left")
+        .groupBy("url", "fetched_at", "_body")
+        .agg((F.col("_body").isNotNull() & F.max("_known").isNull()).alias("_real"))
     )
-    per_fetch = payloads.select("url", "fetched_at", real.alias("_real"))
     # Newest fetch wins; fetches at the same instant are settled in favour of a real
     # body, so reruns give the same flag whatever the row order.
     newest = F.max(F.struct("fetched_at", "_real")).getField("_real")

@@ -152,6 +152,17 @@ def test_avatars_against_brute_force(spark):
     }
 
 
+def test_avatars_with_a_large_placeholder(spark):
+    # Made-up image bytes for the test: a placeholder of 1,100 different chunks and a body that shares the last.
+    chunks = [i.to_bytes(2, "big") * 2048 for i in range(1100)]
+    rows = [(PLACEHOLDER, b"".join(chunks)), ("shares", b"x" * 4096 + chunks[-1]), ("real", b"x" * 4096)]
+    payloads = spark.createDataFrame(rows, "url string, content binary").withColumn("fetched_at", F.lit(dt.datetime(2026, 12, 1)))
+    found = avatars.chunk_matches(payloads, PLACEHOLDER).collect()
+    assert [tuple(r) for r in found] == [("shares", 1, hashlib.md5(chunks[-1]).hexdigest())]
+    flags = {r["_url"]: r["_is_real"] for r in avatars.avatar_flags(payloads, PLACEHOLDER).collect()}
+    assert flags == {PLACEHOLDER: False, "shares": False, "real": True}
+
+
 def test_leaver_model_foretells_the_newest_export(spark, data_dir):
     """Accounts missing from the newest full export rank above the others, though the model never reads it."""
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
