@@ -29,35 +29,34 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"(<(?=\\+{_ANGLED})|\[(?=\\+{_SQUARE}))\\", "$1")
 
 
-def _marked(role: Column, text: Column) -> Column:
-    return F.concat(F.lit(START), escape(role), F.lit(SEPARATOR), escape(text), F.lit(END + "\n"))
-
-
 def reply_examples(conversations: DataFrame) -> DataFrame:
     """One example for each reply in ``conversations`` (``conv_id``, ``turn``, ``role``, ``text``).
 
-    Turns go by ``turn``, those without one first, and equal ones by role and text. A NULL role
-    or text is empty. Rows without a ``conv_id`` are conversations of one turn each. Columns:
+    Turns go by ``turn``, those without one first, and equal ones by their formatted text. A NULL
+    role or text is empty. Rows without a ``conv_id`` are conversations of one turn each. Columns:
     ``conv_id``, ``lone`` (tells conversations without an id apart, else NULL), ``reply`` (its
     place in the conversation, from 0), ``text`` (context and reply, formatted), ``loss_start``
     and ``loss_chars`` (the trainable part of ``text``, in characters).
 
     Turns that no reply follows are in one more example, with nothing to train on, so that
-    each conversation's last example holds all of it.
+    each conversation's last example holds all of it (``whole``).
     """
-    turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    said = escape(F.coalesce("text", F.lit("")))
+    marked = F.concat(F.lit(START), escape(F.coalesce("role", F.lit(""))), F.lit(SEPARATOR), said, F.lit(END + "\n"))
+    # All texts are formatted here, once. Each conversation's are only joined from then on.
     rows = conversations.select(
-        "conv_id", F.when(F.col("conv_id").isNull(), F.monotonically_increasing_id()).alias("lone"), turn.alias("turn")
+        "conv_id",
+        F.when(F.col("conv_id").isNull(), F.monotonically_increasing_id()).alias("lone"),
+        F.struct("turn", marked.alias("marked"), F.when(F.col("role") == REPLIES, F.char_length(said)).alias("chars")).alias("turn"),
     )
     whole = rows.groupBy("conv_id", "lone").agg(F.array_sort(F.collect_list("turn")).alias("turns"))
-    marked = F.transform("turns", lambda turn: _marked(turn.role, turn.text))
-    turns = whole.select("conv_id", "lone", marked.alias("marked"), F.posexplode("turns").alias("reply", "turn"))
-    is_reply = F.col("turn.role") == REPLIES
-    text = F.array_join(F.slice("marked", 1, F.col("reply") + 1), "")
-    loss_chars = F.when(is_reply, F.char_length(escape(F.col("turn.text")))).otherwise(0)
+    turns = whole.select("conv_id", "lone", "turns", F.posexplode("turns").alias("reply", "turn"))
+    text = F.array_join(F.slice("turns.marked", 1, F.col("reply") + 1), "")
+    last = F.col("reply") == F.size("turns") - 1
+    loss_chars = F.coalesce("turn.chars", F.lit(0)).alias("loss_chars")
     return (
-        turns.where(is_reply | (F.col("reply") == F.size("marked") - 1))
-        .select("conv_id", "lone", "reply", text.alias("text"), loss_chars.alias("loss_chars"))
+        turns.where(F.col("turn.chars").isNotNull() | last)
+        .select("conv_id", "lone", "reply", last.alias("whole"), text.alias("text"), loss_chars)
         .withColumn("loss_start", F.char_length("text") - F.col("loss_chars") - len(END + "\n"))
     )
 
@@ -81,13 +80,26 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     trained = F.expr("substring(text, loss_start + 1, loss_chars)")
     held = (
         reply_examples(conversations)
+        # Grouping copies its rows, so the contexts are left behind first.
+        .select(
+            "conv_id",
+            "lone",
+            F.when(F.col("whole"), F.col("text")).alias("conversation"),
+            F.struct("reply", unescape(trained).alias("text")).alias("trained"),
+            F.char_length("text").alias("chars"),
+        )
         .groupBy("conv_id", "lone")
         .agg(
-            F.max_by("text", "reply").alias("longest"),
-            F.array_sort(F.collect_list(F.struct("reply", unescape(trained).alias("text")))).alias("trained"),
-            F.sum(F.char_length("text")).alias("formatted_chars"),
+            F.max("conversation").alias("conversation"),
+            F.array_sort(F.collect_list("trained")).alias("trained"),
+            F.sum("chars").alias("formatted_chars"),
+        )
+        .select(
+            "conv_id",
+            read_turns(F.col("conversation")).alias("turns"),
+            F.array_join("trained.text", "").alias("loss"),
+            "formatted_chars",
         )
-        .select("conv_id", read_turns(F.col("longest")).alias("turns"), F.array_join("trained.text", "").alias("loss"), "formatted_chars")
     )
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
     return held.select(
