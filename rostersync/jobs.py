@@ -187,6 +187,13 @@ def full_directory_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return sync_plans.full_sync(spark, _entries(spark, data_dir), store, mirror=_mirror(spark, data_dir)).mirror
 
 
+def returning_accounts_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full sync run where removed accounts found in the directory again become live."""
+    store = MirrorStore(spark, new_job_dir(spark, "returning-accounts-sync"))
+    entries, mirror = _entries(spark, data_dir), _mirror(spark, data_dir)
+    return sync_plans.full_sync(spark, entries, store, mirror=mirror, revive=True).mirror
+
+
 def initial_mirror_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first mirror built from the oldest full export."""
     store = MirrorStore(spark, new_job_dir(spark, "initial-load"))

@@ -77,12 +77,13 @@ def _fold(entries: DataFrame) -> DataFrame:
     return fold_accounts(map_entries(entries, keep=["whenChanged"]))
 
 
-def _merge(before: DataFrame, entries: DataFrame, revive: bool = False) -> DataFrame:
+def _merge(before: DataFrame, entries: DataFrame) -> DataFrame:
     """Fold ``entries`` and merge them, flagging changed rows; a fold of at most
     ``MERGE_BROADCAST_MAX_ROWS`` accounts (checked with a bounded count) is broadcast
     instead of shuffling the mirror."""
-    folded = _fold(entries).persist()
-    return upsert(before, folded, small=fits(folded, MERGE_BROADCAST_MAX_ROWS), flag=True, revive=revive)
+    shared_work_dir(before.sparkSession)
+    folded = _fold(entries).checkpoint()
+    return upsert(before, folded, small=fits(folded, MERGE_BROADCAST_MAX_ROWS), flag=True)
 
 
 def _listing(entries: DataFrame, bounds: FeedBounds) -> DataFrame:
@@ -153,8 +154,8 @@ def incremental_sync(
     listing = _listing(entries, bounds)
     watermark = mirror_watermark(before)
     delta = changed_since(valid_entries(entries), watermark)
-    merged = _merge(before, delta, revive)
-    tomb = tombstone(merged, listing, as_of, max_deleted_fraction, check_empty=False, flag=True)
+    merged = _merge(before, delta)
+    tomb = tombstone(merged, listing, as_of, max_deleted_fraction, check_empty=False, flag=True, revive=revive)
     rejects = rejected_entries(delta_entries(entries))
     return _finish(spark, store, before, tomb, rejects, "incremental", as_of)
 
@@ -176,8 +177,8 @@ def full_sync(
     as_of = as_of or bounds.newest_day
     listing = _listing(entries, bounds)
     batch = entries.where(F.col("batch_id") == F.lit(bounds.newest_full))
-    merged = _merge(before, valid_entries(batch), revive)
-    tomb = tombstone(merged, listing, as_of, max_deleted_fraction, check_empty=False, flag=True)
+    merged = _merge(before, valid_entries(batch))
+    tomb = tombstone(merged, listing, as_of, max_deleted_fraction, check_empty=False, flag=True, revive=revive)
     return _finish(spark, store, before, tomb, rejected_entries(batch), "full", as_of)
 
 
