@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostersync.operators import avatars, entries as ent, feed, graph, merge, reports, risk, tracker
+from rostersync.operators import avatars, entries as ent, feed, graph, history, merge, reports, risk, tracker
 from rostersync.plans import sync as sync_plans
 from rostersync.plans.avatars import refresh_avatars
 from rostersync.plans.stats import write_daily_stats
@@ -209,6 +209,11 @@ def directory_sync_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+def manager_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's manager after each export batch, in unbroken runs of batches."""
+    return history.manager_history(_entries(spark, data_dir), _mirror(spark, data_dir))
+
+
 def daily_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export batch counted as it arrives on a stream: rows, accounts, rejected rows."""
     root = new_job_dir(spark, "change-counts")

@@ -16,18 +16,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rostersync.operators.entries import (
-    FULL,
-    fold_accounts,
-    listing_keys,
-    map_entries,
-    rejected_entries,
-    valid_entries,
-)
+from rostersync.operators.entries import FULL, fold_run, listing_keys, rejected_entries
 from rostersync.operators.merge import resolve_managers, tombstone, upsert
 from rostersync.schema import ENTRY_SCHEMA
 from rostersync.sources.store import MirrorStore, complete_folders, read_once, shared_work_dir, write_once
@@ -37,36 +30,6 @@ def _batch_day(batch_id: int) -> dt.date:
     return dt.datetime.strptime(str(batch_id // 10), "%Y%m%d").date()
 
 
-def fresh_entries(mapped: DataFrame, mirror: DataFrame) -> DataFrame:
-    """Mapped entries of a run of export batches, stale ones dropped.
-
-    An entry is stale when its change day is earlier than the stored row's
-    ``changed`` at the time its batch is applied. That running day is the greater
-    of the stored day before the run and the newest change day of the account in
-    any earlier batch of the run (a dropped entry is older than it, so it never
-    raises it), which makes the rule set-based: newest day per (account, batch),
-    a window over the account's earlier batches (one row per batch, so a hot
-    account stays small), and one join with the stored days.
-    """
-    per_batch = mapped.groupBy("username", "batch_id").agg(F.max("changed").alias("_batch_newest"))
-    earlier = Window.partitionBy("username").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    prior = per_batch.select("username", "batch_id", F.max("_batch_newest").over(earlier).alias("_prior"))
-    stored = mirror.select("username", F.col("changed").alias("_stored_changed"))
-    bound = F.greatest(F.col("_prior"), F.col("_stored_changed"))
-    return (
-        mapped.join(prior, ["username", "batch_id"], "left")
-        .join(stored, "username", "left")
-        .where(F.col("changed").isNull() | bound.isNull() | (F.col("changed") >= bound))
-        .drop("_prior", "_stored_changed")
-    )
-
-
-def fold_run(batches: DataFrame, mirror: DataFrame) -> DataFrame:
-    """Valid, fresh entries of a run of export batches folded per (account, batch)."""
-    mapped = map_entries(valid_entries(batches), keep=["whenChanged"])
-    return fold_accounts(fresh_entries(mapped, mirror), per_batch=True)
-
-
 def apply_folded_batch(
     mirror: DataFrame, folded: DataFrame, batch: DataFrame, batch_id: int, kind: str
 ) -> DataFrame:
