@@ -141,8 +141,9 @@ class MirrorStore:
         return self.spark.read.parquet(f"{self.root}/summaries")
 
 
-def write_once(df: DataFrame, folder: str) -> bool:
-    """Write ``df`` under ``folder`` unless a complete copy is already there.
+def write_once(df: DataFrame, folder: str, *partitions: str) -> bool:
+    """Write ``df`` under ``folder``, in one subfolder for each value of ``partitions``, unless a
+    complete copy is already there.
 
     Each attempt goes to its own ``attempt=<id>`` subfolder, so a retried or
     replayed micro-batch never deletes or mixes with an earlier attempt's files;
@@ -151,29 +152,39 @@ def write_once(df: DataFrame, folder: str) -> bool:
     fs = _Fs(df.sparkSession, folder)
     if any(fs.exists(f"{folder}/{a}/_SUCCESS") for a in fs.children(folder)):
         return False
-    df.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex}")
+    df.write.mode("errorifexists").partitionBy(*partitions).parquet(f"{folder}/attempt={uuid.uuid4().hex}")
     return True
 
 
-def complete_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Names of the subfolders of ``parent`` in which ``write_once`` completed an attempt."""
+def complete_attempts(spark: SparkSession, parent: str) -> dict[str, str]:
+    """For each subfolder of ``parent`` in which ``write_once`` completed an attempt, the path of one."""
     fs = _Fs(spark, parent)
-    return [
-        sub
-        for sub in fs.children(parent)
-        if any(fs.exists(f"{parent}/{sub}/{a}/_SUCCESS") for a in fs.children(f"{parent}/{sub}"))
-    ]
+    found = {}
+    for sub in fs.children(parent):
+        done = [a for a in fs.children(f"{parent}/{sub}") if fs.exists(f"{parent}/{sub}/{a}/_SUCCESS")]
+        if done:
+            found[sub] = f"{parent}/{sub}/{done[0]}"
+    return found
+
+
+def stored_partitions(spark: SparkSession, folder: str) -> list[tuple[str, ...]]:
+    """The partition values for which ``folder`` has files, by its subfolders alone; NULL ones are left out."""
+    fs = _Fs(spark, folder)
+
+    def below(path: str) -> list[tuple[str, ...]]:
+        names = [name for name in fs.children(path) if "=" in name]
+        if not names:
+            return [()]
+        return [(name.split("=", 1)[1], *rest) for name in names for rest in below(f"{path}/{name}")]
+
+    return [values for values in below(folder) if values and "__HIVE_DEFAULT_PARTITION__" not in values]
 
 
 def read_once(spark: SparkSession, parent: str, schema) -> DataFrame:
     """Everything ``write_once`` stored under the subfolders of ``parent``: one
     complete attempt per subfolder."""
-    fs = _Fs(spark, parent)
-    paths = []
-    for sub in fs.children(parent):
-        done = [a for a in fs.children(f"{parent}/{sub}") if fs.exists(f"{parent}/{sub}/{a}/_SUCCESS")]
-        if done:
-            paths.append(f"{parent}/{sub}/{done[0]}")
+    paths = complete_attempts(spark, parent).values()
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    stored = spark.read.schema(schema).option("basePath", parent).parquet(*paths)
+    return stored.select(*spark.createDataFrame([], schema).columns)

@@ -23,27 +23,32 @@ from pyspark.sql.streaming import StreamingQuery
 from rostersync.operators.entries import FULL, fold_run, listing_keys, rejected_entries
 from rostersync.operators.merge import resolve_managers, tombstone, upsert
 from rostersync.schema import ENTRY_SCHEMA
-from rostersync.sources.store import MirrorStore, complete_folders, read_once, shared_work_dir, write_once
+from rostersync.sources.store import (
+    MirrorStore,
+    complete_attempts,
+    read_once,
+    shared_work_dir,
+    stored_partitions,
+    write_once,
+)
 
 
 def _batch_day(batch_id: int) -> dt.date:
     return dt.datetime.strptime(str(batch_id // 10), "%Y%m%d").date()
 
 
-def apply_folded_batch(
-    mirror: DataFrame, folded: DataFrame, batch: DataFrame, batch_id: int, kind: str
-) -> DataFrame:
+def apply_folded_batch(mirror: DataFrame, folded: DataFrame, full: DataFrame | None, batch_id: int) -> DataFrame:
     """The mirror after one export batch whose entries are already folded.
 
-    Folded rows merge as in ``upsert``; a full batch then tombstones what its own
-    listing lacks, dated by the batch day. Managers are resolved last, over a
+    Folded rows merge as in ``upsert``; a full batch (``full``, all its entries) then
+    tombstones what its own listing lacks, dated by the batch day. Managers are resolved last, over a
     checkpointed copy (which also keeps the plan the resolution is analysed
     against short); the join of the DN mapping is left to adaptive execution,
     which broadcasts it when its measured size is small.
     """
     merged = upsert(mirror, folded, small=False)
-    if kind == FULL:
-        merged = tombstone(merged, listing_keys(batch, batch_id), _batch_day(batch_id), check_empty=False)
+    if full is not None:
+        merged = tombstone(merged, listing_keys(full, batch_id), _batch_day(batch_id), check_empty=False)
     return resolve_managers(merged.checkpoint(eager=True), size_check=False)
 
 
@@ -58,7 +63,7 @@ def make_batch_writer(store: MirrorStore):
         is_late = F.concat(F.lit("b"), F.col("batch_id")).isin(sorted(_applied(store)))
         late = F.coalesce(is_late, F.lit(False))
         write_once(micro.where(late), f"{store.root}/late/{epoch}")
-        write_once(micro.where(~late), f"{store.root}/staged/{epoch}")
+        write_once(micro.where(~late), f"{store.root}/staged/{epoch}", "batch_id", "batch_kind")
 
     return write
 
@@ -70,7 +75,21 @@ def _applied(store: MirrorStore) -> set[str]:
 
 def staged_epoch(store: MirrorStore, epoch: str) -> bool:
     """Whether a micro-batch was staged completely before."""
-    return epoch in complete_folders(store.spark, f"{store.root}/staged")
+    return epoch in complete_attempts(store.spark, f"{store.root}/staged")
+
+
+def staged_batches(store: MirrorStore) -> dict[int, str]:
+    """Id and kind of every staged export batch, in order. Reads no rows."""
+    found: dict[int, str] = {}
+    for path in complete_attempts(store.spark, f"{store.root}/staged").values():
+        for batch_id, kind in stored_partitions(store.spark, path):
+            found[int(batch_id)] = max(kind, found.get(int(batch_id), kind))
+    return dict(sorted(found.items()))
+
+
+def read_staged(store: MirrorStore, batch_ids: list[int]) -> DataFrame:
+    """The staged entries of some export batches. They are stored by batch, so no others are read."""
+    return read_once(store.spark, f"{store.root}/staged", ENTRY_SCHEMA).where(F.col("batch_id").isin(batch_ids))
 
 
 def apply_staged(store: MirrorStore, initial_mirror: DataFrame | None = None, up_to: int | None = None) -> list[int]:
@@ -81,12 +100,9 @@ def apply_staged(store: MirrorStore, initial_mirror: DataFrame | None = None, up
     """
     spark = store.spark
     shared_work_dir(spark)
-    staged = read_once(spark, f"{store.root}/staged", ENTRY_SCHEMA)
-    if up_to is not None:
-        staged = staged.where(F.col("batch_id") <= up_to)
-    batches = staged.groupBy("batch_id").agg(F.max("batch_kind").alias("kind")).orderBy("batch_id").collect()
     applied = _applied(store)
-    todo = [r for r in batches if f"b{r.batch_id}" not in applied]
+    batches = staged_batches(store).items()
+    todo = [b for b, _ in batches if f"b{b}" not in applied and (up_to is None or b <= up_to)]
     if not todo:
         return []
     latest = store.latest()
@@ -94,14 +110,14 @@ def apply_staged(store: MirrorStore, initial_mirror: DataFrame | None = None, up
     if current is None:
         raise ValueError("no mirror to apply the feed to")
     # Stale entries and folds of all pending batches in one set-based pass.
-    pending = staged.where(F.col("batch_id").isin([r.batch_id for r in todo]))
-    folded_run = fold_run(pending, current).checkpoint(eager=True)
-    for row in todo:
-        batch = pending.where(F.col("batch_id") == F.lit(row.batch_id))
-        folded = folded_run.where(F.col("batch_id") == F.lit(row.batch_id)).drop("batch_id")
-        merged = apply_folded_batch(current, folded, batch, row.batch_id, row.kind)
-        current = store.read(store.write(merged, f"b{row.batch_id}"))
-    return [r.batch_id for r in todo]
+    folded_run = fold_run(read_staged(store, todo), current).checkpoint(eager=True)
+    kinds = dict(batches)
+    for batch_id in todo:
+        folded = folded_run.where(F.col("batch_id") == F.lit(batch_id)).drop("batch_id")
+        batch = read_staged(store, [batch_id]) if kinds[batch_id] == FULL else None
+        merged = apply_folded_batch(current, folded, batch, batch_id)
+        current = store.read(store.write(merged, f"b{batch_id}"))
+    return todo
 
 
 def sync_stream(

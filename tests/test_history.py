@@ -9,8 +9,8 @@ import pytest
 from rostersync import jobs
 from rostersync.operators.history import manager_history
 from rostersync.schema import ENTRY_SCHEMA, MIRROR_SCHEMA
-from rostersync.sources.store import MirrorStore, write_once
-from rostersync.streaming.sync_stream import apply_staged
+from rostersync.sources.store import MirrorStore
+from rostersync.streaming.sync_stream import apply_staged, make_batch_writer
 
 
 def _feed(rng: random.Random) -> list[dict]:
@@ -33,7 +33,7 @@ def _feed(rng: random.Random) -> list[dict]:
 def _one_by_one(spark, entries, mirror, folder) -> set[tuple]:
     """The runs read off the mirror versions that applying the batches in order writes."""
     store = MirrorStore(spark, folder)
-    write_once(entries, f"{folder}/staged/epoch=0")
+    make_batch_writer(store)(entries, 0)
     batches = apply_staged(store, mirror)
     runs: dict = {}
     for batch, version in zip(batches, store.versions()):

@@ -16,7 +16,7 @@ from rostersync.schema import MIRROR_COLUMNS, MIRROR_SCHEMA
 from rostersync.sources.store import MirrorStore
 from rostersync.sources.tables import read_entries, table_path
 from rostersync.streaming.change_counts import change_counts_stream, read_change_counts
-from rostersync.streaming.sync_stream import apply_staged, make_batch_writer, sync_stream
+from rostersync.streaming.sync_stream import apply_staged, make_batch_writer, read_staged, staged_batches, sync_stream
 from tests.conftest import rows_of, same_bag
 
 
@@ -62,6 +62,10 @@ def test_stream_equals_batches_in_order_and_survives_restart(spark, small_dir):
     store = MirrorStore(spark, f"{folder}/store")
     # One file per trigger, so every batch is spread over two micro-batches.
     sync_stream(spark, f"{folder}/feed", store, f"{folder}/ckpt", max_files_per_trigger=1).awaitTermination()
+    assert list(staged_batches(store).items()) == [(b, "full" if b % 10 else "delta") for b in batch_ids]
+    one = read_staged(store, batch_ids[:1])
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch_id" in plan and one.select("batch_id").distinct().count() == 1
     assert apply_staged(store, mirror, up_to=batch_ids[1]) == batch_ids[:2]
     assert apply_staged(store) == batch_ids[2:]
     got = rows_of(store.read().select(*MIRROR_COLUMNS).collect())
