@@ -5,7 +5,8 @@ Every job takes ``(spark, data_dir)``: ``data_dir`` holds the tables as
 and the tracker tables). Run dates come from the data, not the clock:
 
 * reports on the mirror run as of the mirror's last sync, its newest ``changed``;
-* sync runs and tracker jobs run as of the day of the newest export batch.
+* sync runs run as of the day of the newest export batch;
+* tracker and avatar jobs run as of ``TRACKER_DAY``, unless given a day.
 
 Jobs that write (sync runs, the stream, the stats and avatar jobs) write into a
 fresh folder under the session's shared checkpoint folder and return what they
@@ -36,6 +37,9 @@ PLACEHOLDER_URL = "https://avatar.example.org/avatar/000000000000000000000000000
 # First month end of the reconstructed headcount series.
 HEADCOUNT_FROM = "2020-01-31"
 
+# The day of the tracker tables, which reports on them are as of unless another is given.
+TRACKER_DAY = dt.date(2026, 12, 31)
+
 TRACKER_TABLES = ["jiraissue", "project", "issuetype", "issuestatus", "cwd_user", "cwd_user_attributes", "fileattachment"]
 
 
@@ -75,14 +79,6 @@ def report_date(mirror: DataFrame) -> dt.date:
     return d
 
 
-def feed_day(entries: DataFrame) -> dt.date:
-    """The day of the newest export batch."""
-    d = sync_plans.feed_bounds(entries).newest_day
-    if d is None:
-        raise ValueError("the export feed is empty")
-    return d
-
-
 # --- entries -----------------------------------------------------------------
 
 
@@ -388,19 +384,22 @@ def org_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def span_of_control(spark: SparkSession, data_dir: str) -> DataFrame:
     """Direct and total reports per manager."""
-    return graph.span_of_control(graph.org_chart(_mirror(spark, data_dir)))
+    return graph.span_of_control(_mirror(spark, data_dir))
 
 
 def management_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts on a management loop, with the loop length."""
-    mirror = _mirror(spark, data_dir)
-    return graph.management_cycles(mirror, graph.org_chart(mirror))
+    return graph.management_cycles(_mirror(spark, data_dir))
 
 
 def reporting_depth_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth of live accounts below the top of the tree, per department."""
-    mirror = _mirror(spark, data_dir)
-    return graph.reporting_depth_by_department(mirror, graph.org_chart(mirror))
+    return graph.reporting_depth_by_department(_mirror(spark, data_dir))
+
+
+def workload_by_organisation(spark: SparkSession, data_dir: str, as_of: dt.date = TRACKER_DAY) -> DataFrame:
+    """Open and overdue issues of each manager's whole organisation."""
+    return graph.workload_by_organisation(_t(spark, data_dir, "jiraissue"), _mirror(spark, data_dir), as_of.isoformat())
 
 
 # --- tracker -----------------------------------------------------------------
@@ -422,11 +421,11 @@ def tracker_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracker.tracker_metrics({n: _t(spark, data_dir, n) for n in TRACKER_TABLES})
 
 
-def daily_tracker_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_tracker_stats(spark: SparkSession, data_dir: str, as_of: dt.date = TRACKER_DAY) -> DataFrame:
     """Today's metrics stored as one dated row in the date-partitioned stats table."""
     tables = {n: _t(spark, data_dir, n) for n in TRACKER_TABLES}
     target = f"{new_job_dir(spark, 'daily-stats')}/stats"
-    return write_daily_stats(spark, tables, target, feed_day(_entries(spark, data_dir)))
+    return write_daily_stats(spark, tables, target, as_of)
 
 
 def issues_of_departed_assignees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -440,10 +439,9 @@ def issues_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracker.issues_by_department(_t(spark, data_dir, "jiraissue"), _mirror(spark, data_dir))
 
 
-def assignee_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+def assignee_workload(spark: SparkSession, data_dir: str, as_of: dt.date = TRACKER_DAY) -> DataFrame:
     """Open and overdue issues per assignee, with liveness and manager."""
-    day = feed_day(_entries(spark, data_dir))
-    return tracker.assignee_workload(_t(spark, data_dir, "jiraissue"), _mirror(spark, data_dir), day.isoformat())
+    return tracker.assignee_workload(_t(spark, data_dir, "jiraissue"), _mirror(spark, data_dir), as_of.isoformat())
 
 
 def tracker_users_without_account(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -461,11 +459,10 @@ def user_last_login(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracker.user_last_login(_t(spark, data_dir, "cwd_user"), _t(spark, data_dir, "cwd_user_attributes"))
 
 
-def dormant_tracker_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active tracker users without a login in the 90 days before the feed's day."""
-    day = feed_day(_entries(spark, data_dir))
+def dormant_tracker_users(spark: SparkSession, data_dir: str, as_of: dt.date = TRACKER_DAY) -> DataFrame:
+    """Active tracker users without a login in the 90 days before ``as_of``."""
     return tracker.dormant_tracker_users(
-        _t(spark, data_dir, "cwd_user"), _t(spark, data_dir, "cwd_user_attributes"), day.isoformat()
+        _t(spark, data_dir, "cwd_user"), _t(spark, data_dir, "cwd_user_attributes"), as_of.isoformat()
     )
 
 
@@ -523,12 +520,11 @@ def avatar_chunk_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return avatars.chunk_matches(_t(spark, data_dir, "avatar_payloads"), PLACEHOLDER_URL)
 
 
-def avatar_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The avatar job as of the feed's day; returns the mirror version it wrote."""
+def avatar_refresh(spark: SparkSession, data_dir: str, as_of: dt.date = TRACKER_DAY) -> DataFrame:
+    """The avatar job; returns the mirror version it wrote."""
     store = MirrorStore(spark, new_job_dir(spark, "avatar-refresh"))
-    day = feed_day(_entries(spark, data_dir))
     return refresh_avatars(
-        store, _t(spark, data_dir, "avatar_payloads"), PLACEHOLDER_URL, AVATAR_BASE_URL, day, _mirror(spark, data_dir)
+        store, _t(spark, data_dir, "avatar_payloads"), PLACEHOLDER_URL, AVATAR_BASE_URL, as_of, _mirror(spark, data_dir)
     )
 
 

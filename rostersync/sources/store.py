@@ -44,6 +44,17 @@ def new_job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_work_dir(spark).rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written to a fresh folder under the shared work folder and read back.
+
+    Like a checkpoint this cuts lineage. But Spark also learns the true size: a checkpoint keeps
+    the estimate of its plan, which multiplies with every join of a table with itself.
+    """
+    path = new_job_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class _Fs:
     def __init__(self, spark: SparkSession, root: str):
         jvm = spark.sparkContext._jvm

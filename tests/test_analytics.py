@@ -27,12 +27,39 @@ def test_org_chart_stops_at_loops_and_missing_rows(spark):
         ("a", "b", 1), ("a", "c", 2), ("a", "d", 3), ("b", "c", 1), ("b", "d", 2), ("c", "d", 1),
         ("p", "q", 1), ("q", "p", 1), ("x", "y", 1), ("x", "z", 2), ("y", "z", 1), ("z", "y", 1),
     ])
-    cycles = sorted(tuple(r) for r in graph.management_cycles(mirror, chart).collect())
+    cycles = sorted(tuple(r) for r in graph.management_cycles(mirror).collect())
     assert cycles == [("me", 1), ("p", 2), ("q", 2), ("y", 2), ("z", 2)]
-    spans = {r["manager"]: (r["direct_reports"], r["total_reports"]) for r in graph.span_of_control(chart).collect()}
+    spans = {r["manager"]: (r["direct_reports"], r["total_reports"]) for r in graph.span_of_control(mirror).collect()}
+    assert set(spans) == {"b", "c", "d", "p", "q", "y", "z"}
     assert spans["d"] == (1, 3) and spans["c"] == (1, 2) and spans["y"] == (2, 2)
 
 
+def test_tall_trees_and_long_loops(spark):
+    """Made up: a chain of 300 managers, a loop of 37 with reports of its own, and issues for all."""
+    links = {f"c{i}": f"c{i + 1}" for i in range(300)}
+    links |= {f"l{i}": f"l{(i + 1) % 37}" for i in range(37)} | {f"t{i}": f"t{i + 1}" for i in range(50)} | {"t50": "l5"}
+    mirror = mirror_rows(spark, [{"username": u, "manager": m, "department": u[0]} for u, m in links.items()])
+    above = {}
+    for user in links:
+        path, at = [user], links.get(user)
+        while at is not None and at not in path:
+            path.append(at)
+            at = links.get(at)
+        above[user] = path[1:]
+    below = {m: {u for u, path in above.items() if m in path} for m in {m for path in above.values() for m in path}}
+    spans = {r.manager: (r.direct_reports, r.total_reports) for r in graph.span_of_control(mirror).collect()}
+    assert spans == {m: (list(links.values()).count(m), len(users)) for m, users in below.items()}
+    assert {r.username: r.depth for r in graph.reporting_depths(mirror).collect() if r.username in links} == {u: len(p) for u, p in above.items()}
+    assert {tuple(r) for r in graph.management_cycles(mirror).collect()} == {(f"l{i}", 37) for i in range(37)}
+    chart = graph.org_chart(mirror.where("department <> 'c'")).collect()
+    assert {tuple(r) for r in chart} == {(u, a, i) for u, path in above.items() if u[0] != "c" for i, a in enumerate(path, 1)}
+
+    issues = [(i, u, None, dt.datetime(2026, 12, 1 + i % 31)) for i, u in enumerate([*links, "c300", "c7", "nobody", None])]
+    issues = spark.createDataFrame(issues, "id long, assignee string, resolution string, duedate timestamp")
+    load = {r.manager: r.open_issues for r in graph.workload_by_organisation(issues, mirror, "2026-12-15").collect()}
+    assert load == {m: len(users | {m}) + (m[0] == "c" and int(m[1:]) >= 7) for m, users in below.items()}
+
+
 def _exact_quantile(values, q):
     values = sorted(values)
     n = len(values)
