@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostersync.llm.text import ALPHANUMERIC, ascii_lower, documents, words
+from rostersync.operators.sizing import bounded_broadcast
 from rostersync.sources import read_table
 from rostersync.sources.store import shared_work_dir
 
@@ -121,7 +122,7 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WIN
     """``docs``, all columns, without the documents that hold a benchmark window."""
     shared_work_dir(docs.sparkSession)
     hits = find_hits(docs, benchmark_windows(benchmark, window)).select("key").distinct().checkpoint()
-    return docs.join(hits, _key() == hits.key, "left_anti")
+    return docs.join(bounded_broadcast(hits), _key() == hits.key, "left_anti")
 
 
 def remove_spans(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
