@@ -138,12 +138,14 @@ def remove_spans(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WOR
     word = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
     other = r"[^0-9A-Za-z\x{80}-\x{10FFFF}]*"
     pieces = F.regexp_extract_all("text", F.lit(f"{other}{word}|{other}$"), F.lit(0))
-    kept = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), cut["cut"])
-    text = F.when(cut.key.isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get(pieces, i)), "")
-    )
-    joined = docs.join(cut, _key() == cut.key, "left")
-    return joined.select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns))
+    own = [F.col(c).alias(f"own_{c}") for c in docs.columns]
+    joined = docs.select(*own, _key().alias("key"), "text").join(cut, "key", "left")
+    # A column of its own: inside the function below the text would be split again for every piece.
+    joined = joined.withColumn("pieces", F.when(F.col("cut").isNotNull(), pieces))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("pieces") - 1), "cut")
+    left = F.array_join(F.transform(kept, lambda i: F.get("pieces", i)), "")
+    text = F.when(F.col("cut").isNull(), F.col("own_text")).otherwise(left)
+    return joined.select(*((text if c == "text" else F.col(f"own_{c}")).alias(c) for c in docs.columns))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

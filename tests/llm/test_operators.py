@@ -323,3 +323,22 @@ def test_empty_tables(spark, docs):
     ):
         assert result.count() == 0
     assert decontamination.contamination(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
+
+
+def test_code_and_markup_on_many_sites_stay_whole(spark):
+    """Invented functions and notes that share nothing but brackets and rules, and one licence line."""
+    rng = random.Random(6)
+    shared = "Use of this page is subject to the terms."
+    body = lambda i: f"def f{i}({rng.choice('abc')}) {{\n  return {rng.random()}\n}}\n---\n* {' '.join(_prose(rng, 6))}\n---\n}}"
+    rows = [(i, body(i) + f"\n{shared}", f"site{i}") for i in range(40)]
+    got = line_dedup.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id: r.text for r in got.collect()} == {i: text if i == 0 else text.removesuffix(f"\n{shared}") for i, text, _ in rows}
+
+
+def test_very_long_text_loses_its_boilerplate(spark):
+    """100,000 invented lines, of which 20,000 are boilerplate."""
+    lines = [f"line {i} of the log" if i % 5 else "Subscribe to our newsletter today." for i in range(100_000)]
+    rows = [(i, f"own text {i}\nSubscribe to our newsletter today.", f"site{i}") for i in range(12)] + [(99, "\n".join(lines), "x")]
+    got = line_dedup.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    found = got.where("doc_id = 99").first()
+    assert (found.n_removed, found.text) == (20_000, "\n".join(line for line in lines if line[0] == "l"))
