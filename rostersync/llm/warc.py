@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostersync.sources import read_table
-from rostersync.sources.store import new_job_dir
+from rostersync.operators.sizing import bounded_broadcast
+from rostersync.sources.store import new_job_dir, written
 
 #: An archive is closed once it is this large.
 ARCHIVE_BYTES = 256 << 20
@@ -84,21 +85,21 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = _open(folder)
         system.create_dir(root, recursive=True)
-        out, written = None, []
+        out, files = None, []
         for batch in batches:
             for page in batch.to_pylist():
                 if out is None:
-                    written.append([f"{folder}/{uuid.uuid4().hex}.warc.gz", 0])
-                    out = system.open_output_stream(f"{root}/{written[-1][0].rsplit('/', 1)[1]}", compression=None)
+                    files.append([f"{folder}/{uuid.uuid4().hex}.warc.gz", 0])
+                    out = system.open_output_stream(f"{root}/{files[-1][0].rsplit('/', 1)[1]}", compression=None)
                 payload = (page["html"] or "").encode("utf-8", "surrogatepass")
                 out.write(gzip.compress(record(page["page_id"], page["url"], payload, page["refers_to"]), 6, mtime=0))
-                written[-1][1] += 1
+                files[-1][1] += 1
                 if out.tell() >= ARCHIVE_BYTES:
                     out.close()
                     out = None
         if out is not None:
             out.close()
-        paths, counts = zip(*written) if written else ((), ())
+        paths, counts = zip(*files) if files else ((), ())
         yield pa.RecordBatch.from_arrays(
             [pa.array(paths, pa.string()), pa.array(counts, pa.int64())], ["path", "records"]
         )
@@ -107,7 +108,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     pages = pages.select("page_id", "url", "html", payload.alias("digest"))
     repeated = pages.groupBy("digest").agg(F.max("page_id").alias("response"), F.count("*").alias("n")).where("n > 1")
     refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("response")), F.col("response"))
-    stored = pages.join(repeated, "digest", "left").withColumn("refers_to", refers_to)
+    # Only the digests move. Joined by digest, all copies of an error page would go to one task.
+    stored = pages.join(bounded_broadcast(repeated), "digest", "left").withColumn("refers_to", refers_to)
     html = F.when(F.col("html") != "", F.col("html"))
     return stored.select("page_id", "url", html.alias("html"), "refers_to").mapInArrow(write, "path string, records long")
 
@@ -193,6 +195,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, then list the records as read back from the archives."""
     pages = read_table(spark, data_dir, "pages")
     folder = new_job_dir(spark, "warc")
-    written = write_archives(pages, folder).checkpoint()
-    records = read_archives(written.repartition("path"))
+    archives = written(write_archives(pages, folder))
+    # By range, so that each archive gets a task of its own.
+    records = read_archives(archives.repartitionByRange(max(1, archives.count()), "path"))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "verified")

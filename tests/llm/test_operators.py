@@ -342,3 +342,13 @@ def test_very_long_text_loses_its_boilerplate(spark):
     got = line_dedup.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"))
     found = got.where("doc_id = 99").first()
     assert (found.n_removed, found.text) == (20_000, "\n".join(line for line in lines if line[0] == "l"))
+
+
+def test_a_page_archived_thousands_of_times(spark, tmp_path):
+    """Copies of one invented error page among other pages: one response, and a revisit for each other copy."""
+    spark.range(6_000).selectExpr(
+        "id as page_id", "'http://site' || id as url", "if(id % 3 = 0, '<h1>Not found</h1>', '<p>' || id) as html"
+    ).repartition(5).write.parquet(f"{tmp_path}/pages.parquet")
+    found = warc.archived_pages(spark, str(tmp_path)).collect()
+    assert len(found) == 6_000 and all(r.verified for r in found)
+    assert {r.page_id: r.refers_to for r in found if r.record_type == "revisit"} == {i: 5_997 for i in range(0, 5_997, 3)}
