@@ -348,6 +348,12 @@ def tenure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.tenure_quantiles(mirror, report_date(mirror))
 
 
+def attrition_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per department, the share of accounts still there after each length of service."""
+    mirror = _mirror(spark, data_dir)
+    return reports.attrition_survival(mirror, report_date(mirror))
+
+
 def leavers_by_manager(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports removed this year per manager, and their share."""
     mirror = _mirror(spark, data_dir)
@@ -444,6 +450,13 @@ def assignee_workload(spark: SparkSession, data_dir: str, as_of: dt.date = TRACK
     return tracker.assignee_workload(_t(spark, data_dir, "jiraissue"), _mirror(spark, data_dir), as_of.isoformat())
 
 
+def issue_department_at_creation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each issue with its assignee's department on the day of its creation."""
+    return tracker.issue_department_at_creation(
+        _t(spark, data_dir, "jiraissue"), _entries(spark, data_dir), _mirror(spark, data_dir)
+    )
+
+
 def tracker_users_without_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracker users that match no directory account."""
     return tracker.tracker_users_without_account(_t(spark, data_dir, "cwd_user"), _mirror(spark, data_dir))

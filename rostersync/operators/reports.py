@@ -203,6 +203,27 @@ SELECT month, sum(j)::BIGINT AS joined, sum(d)::BIGINT AS departed FROM (
 """
 
 
+def attrition_survival(mirror: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Per department, the share of accounts still there after each length of service at which one left.
+
+    This is the product-limit estimate: accounts that are still present on ``as_of`` count as at
+    risk up to their tenure so far. Removed accounts without a date and negative tenures are left out.
+    """
+    left = F.coalesce("is_deleted", F.lit(False))
+    tenure = F.datediff(F.when(left, F.col("deleted")).otherwise(as_date(as_of)), "created")
+    per_day = (
+        mirror.select("department", left.alias("left"), tenure.alias("tenure_days"))
+        .where("tenure_days >= 0")
+        .groupBy("department", "tenure_days")
+        .agg(F.count("*").alias("n"), F.count_if("left").alias("departed"))
+    )
+    # One row per department and day of tenure, however many accounts there are.
+    in_order = Window.partitionBy("department").orderBy("tenure_days")
+    at_risk = F.sum("n").over(Window.partitionBy("department").orderBy(F.desc("tenure_days"))).alias("at_risk")
+    steps = per_day.select("department", "tenure_days", at_risk, "departed").where("departed > 0")
+    return steps.withColumn("survival", F.product(1 - F.col("departed") / F.col("at_risk")).over(in_order))
+
+
 def monthly_headcount(mirror: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
     """Accounts present at each month end from ``start``'s to ``end``'s month.
 
@@ -429,3 +450,19 @@ SELECT distinguishedname, count(*) AS n, list(username ORDER BY username) AS use
 FROM account_mirror WHERE is_deleted = false AND distinguishedname IS NOT NULL
 GROUP BY distinguishedname HAVING count(*) >= 2
 """
+
+ATTRITION_SURVIVAL_SQL = """
+WITH spans AS (
+  SELECT department, coalesce(is_deleted, false) AS gone,
+         date_diff('day', created, CASE WHEN is_deleted THEN deleted ELSE (SELECT max(changed) FROM account_mirror) END) AS t
+  FROM account_mirror),
+leaving AS (SELECT department, t, count(*) AS departed FROM spans WHERE gone AND t >= 0 GROUP BY ALL),
+risk AS (
+  SELECT l.department, l.t, l.departed,
+         (SELECT count(*) FROM spans s WHERE s.t >= l.t AND s.department IS NOT DISTINCT FROM l.department) AS at_risk
+  FROM leaving l)
+SELECT department, CAST(t AS INTEGER) AS tenure_days, at_risk, departed,
+       (SELECT product(1 - q.departed / q.at_risk) FROM risk q
+         WHERE q.t <= r.t AND q.department IS NOT DISTINCT FROM r.department) AS survival
+FROM risk r
+"""

@@ -13,10 +13,20 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rostersync.functions import bytes_to_gib, epoch_millis, hours_between, issue_key, utc_date, utc_instant
+from rostersync.functions import (
+    account_key,
+    bytes_to_gib,
+    directory_date,
+    epoch_millis,
+    hours_between,
+    issue_key,
+    utc_date,
+    utc_instant,
+)
+from rostersync.operators.entries import delta_entries, valid_entries, valid_entries_sql
 from rostersync.operators.sizing import bounded_broadcast
 
 def _lookup(df: DataFrame, key: str, value: str, key_alias: str, value_alias: str) -> DataFrame:
@@ -294,6 +304,28 @@ def assignee_workload(jiraissue: DataFrame, mirror: DataFrame, as_of: dt.datetim
     )
 
 
+def issue_department_at_creation(jiraissue: DataFrame, entries: DataFrame, mirror: DataFrame) -> DataFrame:
+    """Each issue with the department its assignee belonged to on the day it was created.
+
+    That is what the last valid delta entry up to that day says, or else the stored account, which
+    is older than the feed. It is looked up once per assignee and day: entries and issues
+    are brought into one order in time, and each day takes the last department before it. So an
+    account with very many issues or entries counts no more than its days.
+    """
+    issues = jiraissue.select(F.col("id").alias("issue_id"), "assignee", utc_date("created").alias("day"))
+    known = valid_entries(delta_entries(entries)).where("department is not null and whenChanged is not null")
+    known = known.groupBy(account_key().alias("assignee"), directory_date("whenChanged").alias("day")).agg(
+        F.max(F.struct("whenChanged", "batch_id", "department")).alias("known")
+    )
+    asked = issues.where("assignee is not null").select("assignee", "day").distinct().withColumn("asked", F.lit(True))
+    so_far = Window.partitionBy("assignee").orderBy("day")
+    latest = F.last("known", ignorenulls=True).over(so_far)["department"].alias("latest")
+    timeline = known.unionByName(asked, allowMissingColumns=True).select("assignee", "day", "asked", latest).where("asked")
+    stored = mirror.select(F.col("username").alias("assignee"), "department")
+    found = timeline.join(stored, "assignee", "left").select("assignee", "day", F.coalesce("latest", "department").alias("department"))
+    return issues.join(found, ["assignee", "day"], "left").select("issue_id", "assignee", "department")
+
+
 def tracker_users_without_account(cwd_user: DataFrame, mirror: DataFrame) -> DataFrame:
     """Tracker users whose name matches no mirror username (tombstones count as matches)."""
     return cwd_user.join(
@@ -571,3 +603,13 @@ SELECT (SELECT strptime(CAST(max(batch_id) // 10 AS VARCHAR), '%Y%m%d')::DATE FR
        max(value) FILTER (WHERE metric = 'users_active') AS users_active
 FROM ({TRACKER_METRICS_SQL})
 """
+
+ISSUE_DEPARTMENT_AT_CREATION_SQL = f"""
+SELECT i.id AS issue_id, i.assignee, coalesce(
+  (SELECT max(struct_pack(w := e.whenChanged, b := e.batch_id, d := e.department)).d
+   FROM ({valid_entries_sql("batch_kind = 'delta'")}) e
+   WHERE coalesce(e.sAMAccountName, e.entry_key) = i.assignee AND e.department IS NOT NULL
+     AND strptime(substr(e.whenChanged, 1, 8), '%Y%m%d')::DATE <= i.created::DATE),
+  (SELECT m.department FROM account_mirror m WHERE m.username = i.assignee)) AS department
+FROM jiraissue i
+"""
