@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostersync.operators import avatars, entries as ent, feed, graph, history, merge, reports, risk, tracker
+from rostersync.operators import avatars, entries as ent, feed, graph, history, merge, renames, reports, risk, tracker
 from rostersync.plans import sync as sync_plans
 from rostersync.plans.avatars import refresh_avatars
 from rostersync.plans.stats import write_daily_stats
@@ -269,6 +269,13 @@ def listing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.listing_reconciliation(listing, _mirror(spark, data_dir))
 
 
+def renamed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts missing from the newest full listing, with the new accounts of the same persons."""
+    entries = _entries(spark, data_dir)
+    listing = entries.where(F.col("batch_id") == F.lit(sync_plans.feed_bounds(entries).newest_full))
+    return renames.renamed_accounts(_mirror(spark, data_dir), listing)
+
+
 def department_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts whose department in the newest full export differs from the stored one."""
     entries = _entries(spark, data_dir)
