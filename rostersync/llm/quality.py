@@ -95,7 +95,9 @@ def assess(text: str | None) -> tuple:
     n_symbols = sum(map(text.count, _SYMBOLS))
     symbols = n_symbols > MANY_SYMBOLS * len(words)
     ratio = _ratio(data) if data else None
-    chunks = [data[i : i + CHUNK_BYTES] for i in range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)]
+    # What is left after the last full chunk is judged with the bytes before it.
+    starts = [*range(0, len(data) - CHUNK_BYTES, CHUNK_BYTES), len(data) - CHUNK_BYTES]
+    chunks = [data[i : i + CHUNK_BYTES] for i in starts if i >= 0]
     bad = sum(not in_band(CHUNK_BYTES, _ratio(chunk), symbols) for chunk in chunks)
     in_bands = bool(data) and in_band(len(data), ratio, symbols) and (not chunks or bad < BAD_CHUNKS * len(chunks))
     return (
@@ -121,9 +123,10 @@ def quality(text: Column) -> Column:
 
     ``n_words``, ``word_chars`` (characters in words), ``n_symbols``, ``n_dup_lines``
     (lines equal to an earlier one), ``n_repeat_words`` (in repeated three-word windows),
-    ``ratio`` (NULL for an empty text), ``n_chunks`` and ``n_bad_chunks`` (full chunks, and
-    those outside their band), ``base_failed`` (too short or too repetitive by words) and
-    ``kept``. A NULL text is judged as an empty one, which is never kept.
+    ``ratio`` (NULL for an empty text), ``n_chunks`` and ``n_bad_chunks`` (chunks, the last
+    of which ends with the text, and those outside their band), ``base_failed`` (too short or
+    too repetitive by words) and ``kept``. A NULL text is judged as an empty one, which is
+    never kept.
     """
     return pandas_udf(_report, _REPORT)(text)
 

@@ -197,6 +197,22 @@ def test_quality():
     assert quality.assess("a b c\nx\na b c\n\n\n")[:5] == (7, 7, 0, 1, 6)
 
 
+def test_quality_judges_the_end_of_a_text():
+    size = quality.CHUNK_BYTES
+    # Made-up words, then one letter for almost a whole chunk.
+    rng = random.Random(5)
+    words = ["".join(rng.choices("etaoinshr", k=rng.randint(2, 8))) for _ in range(400)]
+    prose = " ".join(rng.choices(words, k=3 * size))[: 2 * size]
+    report = [name.split()[0] for name in quality._REPORT.split(", ")]
+    for text, n_chunks, n_bad in [
+        (prose[: size - 1], 0, 0), (prose[:size], 1, 0), (prose[: size + 1], 2, 0), (prose, 2, 0),
+        (prose[:size] + " " + "a" * (size - 10), 2, 1),
+    ]:
+        found = dict(zip(report, quality.assess(text)))
+        assert (found["n_chunks"], found["n_bad_chunks"]) == (n_chunks, n_bad)
+        assert found["kept"] == (n_bad == 0)
+
+
 def test_quality_keeps_real_prose():
     """The language reference that comes with Python: English of 300 to 100,000 bytes, and the same in a wider script."""
     wider = str.maketrans({chr(97 + i): chr(0x915 + i) for i in range(26)})
