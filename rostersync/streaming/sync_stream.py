@@ -89,7 +89,8 @@ def staged_batches(store: MirrorStore) -> dict[int, str]:
 
 def read_staged(store: MirrorStore, batch_ids: list[int]) -> DataFrame:
     """The staged entries of some export batches. They are stored by batch, so no others are read."""
-    return read_once(store.spark, f"{store.root}/staged", ENTRY_SCHEMA).where(F.col("batch_id").isin(batch_ids))
+    staged = read_once(store.spark, f"{store.root}/staged", ENTRY_SCHEMA, partitioned=True)
+    return staged.where(F.col("batch_id").isin(batch_ids))
 
 
 def apply_staged(store: MirrorStore, initial_mirror: DataFrame | None = None, up_to: int | None = None) -> list[int]:

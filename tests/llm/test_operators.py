@@ -314,6 +314,14 @@ def test_token_totals(spark, tmp_path):
     assert [tuple(r) for r in totals.read().collect()] == [("a", "en", "v1", 2, 14)]
 
 
+def test_token_totals_take_any_batch_id(spark, tmp_path):
+    one = spark.createDataFrame([("a", "en", "v1", 5)], "source string, lang string, tokenizer string, n_tokens long")
+    totals = token_counts.TokenTotals(spark, str(tmp_path))
+    for batch_id in ("first", "2", "day=3", "run=4"):
+        assert totals.commit(batch_id, token_counts.changes(one))
+    assert [tuple(r) for r in totals.read().collect()] == [("a", "en", "v1", 4, 20)]
+
+
 def test_corpus_totals_count_every_document(spark, docs, corpus, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     coder, want = encoding(), {}
