@@ -387,59 +387,83 @@ def account_version_history(entries: DataFrame) -> DataFrame:
 _LOG_ATTRIBUTES = ["title", "department", "managerdn", "office", "mail", "useraccountcontrol"]
 
 
+def _real_changes(changes: list[Column]) -> Column:
+    """The array of those ``(at, attribute, old, new)`` whose new value is known and isn't the old one."""
+    return F.filter(F.array(*changes), lambda c: c["new"].isNotNull() & ~c["new"].eqNullSafe(c["old"]))
+
+
+def _change(at: Column, attribute: str, old: Column, new: Column) -> Column:
+    return F.struct(at.alias("at"), F.lit(attribute).alias("attribute"), old.alias("old"), new.alias("new"))
+
+
 def attribute_change_log(entries: DataFrame, mirror: DataFrame) -> DataFrame:
     """Each attribute change the feed applies: when, which attribute, old and new value.
 
     Per account and attribute the running value starts at the stored one; an
     entry's non-NULL value that differs from it is logged and becomes the
     running value. Entries are ordered by whenChanged text, batch and values;
-    exact repeats count once.
+    an exact repeat changes nothing.
+
+    A first window finds the changes within a day of an account. The last entry of the day also
+    carries the day's first and last values, which a second window compares from day to day,
+    starting with the stored ones. All attributes travel in one row, twice in all.
     """
     rows = (
         _mapped_delta(entries, [F.col("mail")])
         .withColumn("useraccountcontrol", F.col("useraccountcontrol").cast("string"))
-        .distinct()
+        .withColumn("_day", _change_bucket())
     )
-    order_vals = [F.col(a) for a in _LOG_ATTRIBUTES]
-    long = rows.select(
+    order = [F.col(c).asc_nulls_first() for c in ["whenChanged", "batch_id", *_LOG_ATTRIBUTES]]
+    in_day = Window.partitionBy("username", "_day").orderBy(*order)
+    before, so_far = (in_day.rowsBetween(Window.unboundedPreceding, last) for last in (-1, 0))
+    known = lambda a: F.when(F.col(a).isNotNull(), F.struct(F.col("whenChanged").alias("at"), F.col(a).alias("value")))
+    seq = rows.select(
         "username",
+        "_day",
         "whenChanged",
-        "batch_id",
-        F.struct(*order_vals).alias("_tie"),
-        F.explode(
-            F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("value")) for a in _LOG_ATTRIBUTES])
-        ).alias("_kv"),
-    ).select("username", "whenChanged", "batch_id", "_tie", "_kv.attribute", "_kv.value")
-    long = long.where(F.col("value").isNotNull()).withColumn("_day", _change_bucket())
-    seq = neighbour_in_sequence(
-        long, ["username", "attribute"], "_day", ["whenChanged", "batch_id", "_tie"], ["value"], "prev", "_p_"
+        F.lead(F.lit(True)).over(in_day).isNull().alias("_ends_day"),
+        *_LOG_ATTRIBUTES,
+        *[F.last(a, ignorenulls=True).over(before).alias(f"_p_{a}") for a in _LOG_ATTRIBUTES],
+        *[F.first(known(a), ignorenulls=True).over(so_far).alias(f"_first_{a}") for a in _LOG_ATTRIBUTES],
     )
+    # Without a value before it in the day, an entry is left to the comparison of days.
+    within = [
+        _change(F.col("whenChanged"), a, F.col(f"_p_{a}"), F.when(F.col(f"_p_{a}").isNotNull(), F.col(a)))
+        for a in _LOG_ATTRIBUTES
+    ]
+    ends = F.col("_ends_day")
+    days = seq.select(
+        "username",
+        "_day",
+        "_ends_day",
+        _real_changes(within).alias("_within"),
+        *[F.when(ends, F.col(f"_first_{a}")).alias(f"_first_{a}") for a in _LOG_ATTRIBUTES],
+        *[F.when(ends, F.coalesce(a, f"_p_{a}")).alias(f"_last_{a}") for a in _LOG_ATTRIBUTES],
+    ).where(ends | (F.size("_within") > 0))
     stored = mirror.select(
-        F.col("username").alias("_m_username"),
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(a).alias("attribute"), F.col(a).cast("string").alias("stored"))
-                    for a in _LOG_ATTRIBUTES
-                ]
-            )
-        ).alias("_skv"),
-    ).select("_m_username", F.col("_skv.attribute").alias("_m_attribute"), F.col("_skv.stored").alias("_stored"))
-    firsts = seq.where(~F.col("_p_has"))
-    firsts = firsts.join(
-        stored,
-        (firsts["username"] == stored["_m_username"]) & (firsts["attribute"] == stored["_m_attribute"]),
-        "left",
-    ).withColumn("_old", F.col("_stored"))
-    rest = seq.where(F.col("_p_has")).withColumn("_old", F.col("_p_value"))
-    cols = ["username", "whenChanged", "attribute", "value", "_old"]
-    both = firsts.select(*cols).unionByName(rest.select(*cols))
-    return both.where(~F.col("value").eqNullSafe(F.col("_old"))).select(
+        "username", F.lit(True).alias("_ends_day"), *[F.col(a).cast("string").alias(f"_last_{a}") for a in _LOG_ATTRIBUTES]
+    )
+    # Entries that don't end a day only pass through, so they stay apart from their account's days.
+    by_day = Window.partitionBy("username", F.when(~ends, F.col("_day"))).orderBy(F.col("_day").asc_nulls_first())
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    compared = days.unionByName(stored, allowMissingColumns=True).select(
+        "username",
+        "_within",
+        *[F.col(f"_first_{a}") for a in _LOG_ATTRIBUTES],
+        *[F.last(f"_last_{a}", ignorenulls=True).over(earlier).alias(f"_old_{a}") for a in _LOG_ATTRIBUTES],
+    )
+    between = _real_changes(
+        [_change(F.col(f"_first_{a}.at"), a, F.col(f"_old_{a}"), F.col(f"_first_{a}.value")) for a in _LOG_ATTRIBUTES]
+    )
+    changes = compared.where(F.col("_within").isNotNull()).select(
+        "username", F.explode(F.concat("_within", between)).alias("_c")
+    )
+    return changes.select(
         "username",
-        directory_timestamp("whenChanged").alias("changed_at"),
-        "attribute",
-        F.col("_old").alias("old_value"),
-        F.col("value").alias("new_value"),
+        directory_timestamp("_c.at").alias("changed_at"),
+        "_c.attribute",
+        F.col("_c.old").alias("old_value"),
+        F.col("_c.new").alias("new_value"),
     )
 
 

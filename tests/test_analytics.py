@@ -290,3 +290,8 @@ def test_neighbours_across_buckets_match_a_sorted_scan(spark):
     got_next = {(r["username"], r["whenChanged"], r["batch_id"], r["v"]): (r["_n_has"], r["_n_v"]) for r in nxt}
     assert got_prev == expect_prev
     assert got_next == expect_next
+
+
+def test_attribute_log_moves_each_entry_at_most_twice(spark, small_dir):
+    plan = _plan(jobs.attribute_change_log(spark, small_dir))
+    assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
