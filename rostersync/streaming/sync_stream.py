@@ -2,11 +2,10 @@
 
 The stream only stages what arrives: an export batch may be spread over several
 micro-batches, and a full export may tombstone accounts only once its listing is
-whole. ``apply_staged`` then applies the batches in ascending ``batch_id``: stale
-entries are dropped and the rest folded per (account, batch) in one set-based
-pass; merge, tombstones of a full batch and manager resolution, which is
-path-dependent, run batch by batch. Every batch writes one mirror version
-labelled with its id, so after a crash the run goes on with the next one.
+whole. ``apply_staged`` then applies the batches in ascending ``batch_id``, all in one
+pass over their entries: it works out what each account's row holds after every batch
+that changes it. Every batch adds one mirror version labelled with its id, so after a
+crash the run goes on with the next one.
 
 Staging is idempotent per epoch. Rows of a batch that was applied before they
 arrived are never merged out of order; they are quarantined under ``late``.
@@ -14,44 +13,22 @@ arrived are never merged out of order; they are quarantined under ``late``.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rostersync.operators.entries import FULL, fold_run, listing_keys, rejected_entries
-from rostersync.operators.merge import resolve_managers, tombstone, upsert
+from rostersync.operators.entries import rejected_entries
+from rostersync.operators.history import mirror_history
 from rostersync.schema import ENTRY_SCHEMA
 from rostersync.sources.store import (
     MirrorStore,
     complete_attempts,
     read_once,
-    shared_work_dir,
     stored_partitions,
     write_once,
 )
 
 
-def _batch_day(batch_id: int) -> dt.date:
-    return dt.datetime.strptime(str(batch_id // 10), "%Y%m%d").date()
-
-
-def apply_folded_batch(mirror: DataFrame, folded: DataFrame, full: DataFrame | None, batch_id: int) -> DataFrame:
-    """The mirror after one export batch whose entries are already folded.
-
-    Folded rows merge as in ``upsert``; a full batch (``full``, all its entries) then
-    tombstones what its own listing lacks, dated by the batch day. Managers are resolved last, over a
-    checkpointed copy (which also keeps the plan the resolution is analysed
-    against short); the join of the DN mapping is left to adaptive execution,
-    which broadcasts it when its measured size is small.
-    """
-    merged = upsert(mirror, folded, small=False)
-    if full is not None:
-        merged = tombstone(merged, listing_keys(full, batch_id), _batch_day(batch_id), check_empty=False)
-    return resolve_managers(merged.checkpoint(eager=True), size_check=False)
-
-
 def make_batch_writer(store: MirrorStore):
     """The ``foreachBatch`` function that stages micro-batches in ``store``."""
 
@@ -99,25 +76,15 @@ def apply_staged(store: MirrorStore, initial_mirror: DataFrame | None = None, up
     Call it when the batches are whole: after an available-now run, or in a continuous
     one with ``up_to`` set to the newest batch that is known to be complete.
     """
-    spark = store.spark
-    shared_work_dir(spark)
     applied = _applied(store)
-    batches = staged_batches(store).items()
-    todo = [b for b, _ in batches if f"b{b}" not in applied and (up_to is None or b <= up_to)]
+    todo = [b for b in staged_batches(store) if f"b{b}" not in applied and (up_to is None or b <= up_to)]
     if not todo:
         return []
     latest = store.latest()
     current = store.read(latest) if latest else initial_mirror
     if current is None:
         raise ValueError("no mirror to apply the feed to")
-    # Stale entries and folds of all pending batches in one set-based pass.
-    folded_run = fold_run(read_staged(store, todo), current).checkpoint(eager=True)
-    kinds = dict(batches)
-    for batch_id in todo:
-        folded = folded_run.where(F.col("batch_id") == F.lit(batch_id)).drop("batch_id")
-        batch = read_staged(store, [batch_id]) if kinds[batch_id] == FULL else None
-        merged = apply_folded_batch(current, folded, batch, batch_id)
-        current = store.read(store.write(merged, f"b{batch_id}"))
+    store.write_run(mirror_history(read_staged(store, todo), current), [f"b{b}" for b in todo])
     return todo
 
 

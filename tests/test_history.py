@@ -1,16 +1,21 @@
-"""The manager history against the mirror after each batch, applied one by one."""
+"""The mirror and its managers after each batch, against the batches applied one by one."""
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from rostersync import jobs
+from rostersync.operators.entries import fold_run, listing_keys
 from rostersync.operators.history import manager_history
-from rostersync.schema import ENTRY_SCHEMA, MIRROR_SCHEMA
+from rostersync.operators.merge import resolve_managers, tombstone, upsert
+from rostersync.schema import ENTRY_SCHEMA, MIRROR_COLUMNS, MIRROR_SCHEMA
 from rostersync.sources.store import MirrorStore
 from rostersync.streaming.sync_stream import apply_staged, make_batch_writer
+from tests.conftest import rows_of, same_bag
 
 
 def _feed(rng: random.Random) -> list[dict]:
@@ -30,14 +35,25 @@ def _feed(rng: random.Random) -> list[dict]:
     return rows
 
 
-def _one_by_one(spark, entries, mirror, folder) -> set[tuple]:
-    """The runs read off the mirror versions that applying the batches in order writes."""
-    store = MirrorStore(spark, folder)
-    make_batch_writer(store)(entries, 0)
-    batches = apply_staged(store, mirror)
+def _mirrors(entries, mirror) -> dict[int, list]:
+    """The rows of the mirror after each batch, merged, tombstoned and resolved one batch after the other."""
+    after = {}
+    for batch_id, kind in sorted(tuple(r) for r in entries.select("batch_id", "batch_kind").distinct().collect()):
+        batch = entries.where(F.col("batch_id") == batch_id)
+        mirror = upsert(mirror, fold_run(batch, mirror).drop("batch_id"))
+        if kind == "full":
+            day = dt.datetime.strptime(str(batch_id // 10), "%Y%m%d").date()
+            mirror = tombstone(mirror, listing_keys(batch, batch_id), day)
+        mirror = resolve_managers(mirror.checkpoint()).select(*MIRROR_COLUMNS).checkpoint()
+        after[batch_id] = mirror.collect()
+    return after
+
+
+def _one_by_one(entries, mirror) -> set[tuple]:
+    """The runs read off the mirrors that applying the batches in order gives."""
     runs: dict = {}
-    for batch, version in zip(batches, store.versions()):
-        for username, manager in store.read(version).select("username", "manager").collect():
+    for batch, rows in _mirrors(entries, mirror).items():
+        for username, manager in ((r.username, r.manager) for r in rows):
             own = runs.setdefault(username, [])
             if own and own[-1][2] == manager:
                 own[-1][1] = batch
@@ -46,18 +62,51 @@ def _one_by_one(spark, entries, mirror, folder) -> set[tuple]:
     return {(username, *run) for username, own in runs.items() for run in own}
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_history_equals_batches_applied_in_order(spark, tmp_path, seed):
+def _tables(spark, seed):
     rng = random.Random(seed)
     stored = [
         {"username": user, "distinguishedname": f"CN={user}", "managerdn": "CN=head", "manager": "old", "is_deleted": gone, "counter": 1}
         for user, gone in zip("abcdefxyz", [False, False, True, None, False, False, False, True, None])
     ]
     entries = spark.createDataFrame([{f.name: r.get(f.name) for f in ENTRY_SCHEMA} for r in _feed(rng)], ENTRY_SCHEMA)
-    mirror = spark.createDataFrame([{f.name: r.get(f.name) for f in MIRROR_SCHEMA} for r in stored], MIRROR_SCHEMA)
+    return entries, spark.createDataFrame([{f.name: r.get(f.name) for f in MIRROR_SCHEMA} for r in stored], MIRROR_SCHEMA)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_history_equals_batches_applied_in_order(spark, seed):
+    entries, mirror = _tables(spark, seed)
     found = [tuple(r) for r in manager_history(entries, mirror).collect()]
     assert len(found) == len(set(found))
-    assert set(found) == _one_by_one(spark, entries, mirror, str(tmp_path))
+    assert set(found) == _one_by_one(entries, mirror)
+
+
+@pytest.mark.parametrize("seed", [3, 4])
+def test_every_version_equals_the_mirror_after_its_batch(spark, tmp_path, seed):
+    entries, mirror = _tables(spark, seed)
+    store = MirrorStore(spark, str(tmp_path))
+    make_batch_writer(store)(entries, 0)
+    want = _mirrors(entries, mirror)
+    batches = sorted(want)
+    assert apply_staged(store, mirror, up_to=batches[2]) + apply_staged(store) == batches
+    assert [v.split("-b")[1] for v in store.versions()] == [str(b) for b in batches]
+    for batch, version in zip(batches, store.versions()):
+        assert same_bag(rows_of(store.read(version).collect()), rows_of(want[batch])), batch
+
+
+def test_rows_that_no_batch_changes_are_stored_once(spark, tmp_path):
+    """2,000 invented accounts, of which each of twelve batches changes one."""
+    mirror = spark.range(2_000).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in MIRROR_SCHEMA if f.name not in ("username", "counter")],
+        F.concat(F.lit("u"), "id").alias("username"), F.lit(1).cast("long").alias("counter"),
+    ).select(*MIRROR_COLUMNS)
+    rows = [{"entry_key": f"u{i}", "batch_id": 202610010 + 10 * i, "batch_kind": "delta", "userAccountControl": "512"} for i in range(12)]
+    entries = spark.createDataFrame([{f.name: r.get(f.name) for f in ENTRY_SCHEMA} for r in rows], ENTRY_SCHEMA)
+    store = MirrorStore(spark, str(tmp_path))
+    make_batch_writer(store)(entries, 0)
+    assert len(apply_staged(store, mirror)) == 12
+    assert [store.read(v).where("counter = 2").count() for v in store.versions()] == [*range(1, 13)]
+    stored = spark.read.option("recursiveFileLookup", True).schema("username string, counter long")
+    assert sum(stored.parquet(f"{tmp_path}/{d}").count() for d in ("versions", "runs") if (tmp_path / d).exists()) == 2_011
 
 
 def test_runs_leave_no_gap(spark, small_dir):
